@@ -283,43 +283,59 @@ def elastic_net(
     b = np.zeros(len(idx))
     diag = np.diag(g)
     grad = g @ b
-    for _ in range(max_sweeps):
-        delta = 0.0
-        for j in range(len(b)):
-            rho = r[j] - grad[j] + diag[j] * b[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
-            step = new - b[j]
-            if step != 0.0:
-                grad += g[:, j] * step
-                b[j] = new
-                delta = max(delta, abs(step))
+    sweeps = 0
+    while sweeps < max_sweeps:
+        for _ in range(100):
+            sweeps += 1
+            delta = 0.0
+            for j in range(len(b)):
+                rho = r[j] - grad[j] + diag[j] * b[j]
+                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
+                step = new - b[j]
+                if step != 0.0:
+                    grad += g[:, j] * step
+                    b[j] = new
+                    delta = max(delta, abs(step))
+            if delta < tol:
+                break
+        polished = _polish_elastic_net(g, r, b, l1, l2)
+        if polished is not None:
+            b = polished
+            break
         if delta < tol:
             break
-    b = _polish_elastic_net(g, r, b, l1, l2)
+        grad = g @ b
+    b = b + 0.0
     beta[live_pos] = b
     w = np.zeros(p)
-    w[live_pos] = b * dy / dl
+    w[live_pos] = b * dy / dl + 0.0
     intercept = float(m.mean[label] - w @ m.mean[feat])
     return LinearFit(intercept, w, int((np.abs(b) > 0).sum()), {"beta": beta})
 
 
 def _polish_elastic_net(g, r, b, l1, l2):
-    """Solve the optimality conditions exactly on the active set, if consistent."""
+    """Solve the optimality conditions exactly on the current active set.
+
+    Returns the exact minimiser when the active set and signs found by
+    coordinate descent are the right ones (the result keeps its signs and
+    the inactive coordinates satisfy the subgradient condition), else None.
+    """
     active = np.nonzero(b != 0.0)[0]
     if len(active) == 0:
-        return b
+        grad = r - g @ b
+        return b if np.all(np.abs(grad) <= l1 * (1 + 1e-9) + 1e-12) else None
     sign = np.sign(b[active])
     a = g[np.ix_(active, active)] + l2 * np.eye(len(active))
     try:
         sol = np.linalg.solve(a, r[active] - l1 * sign)
     except np.linalg.LinAlgError:
-        return b
+        return None
     if np.any(np.sign(sol) != sign):
-        return b
+        return None
     cand = b.copy()
     cand[active] = sol
     grad = r - g @ cand
     inactive = np.setdiff1d(np.arange(len(b)), active)
     if len(inactive) and np.any(np.abs(grad[inactive]) > l1 * (1 + 1e-9) + 1e-12):
-        return b
+        return None
     return cand
