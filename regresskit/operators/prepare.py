@@ -74,8 +74,9 @@ def latest_per_key(
     df: DataFrame,
     key: str = ARTICLE_KEY,
     order: tuple[str, ...] = (CRAWL_TIME, RECORD_KEY),
+    smallest: bool = False,
 ) -> DataFrame:
-    """The row with the greatest ``order`` tuple for each key, all columns kept.
+    """The row with the greatest (or, with ``smallest``, least) ``order`` tuple per key.
 
     Expressed as ``max(struct(order..., row))`` per key: a partial aggregate
     keeps one candidate per key per task, so a hot key (one article crawled
@@ -83,7 +84,8 @@ def latest_per_key(
     """
     cols = df.columns
     packed = F.struct(*[col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*[col(c) for c in cols]).alias("row"))
-    best = df.groupBy(col(key).alias("_key")).agg(F.max(packed).alias("best"))
+    pick = F.min if smallest else F.max
+    best = df.groupBy(col(key).alias("_key")).agg(pick(packed).alias("best"))
     return best.select(*[F.col("best.row").getField(c).alias(c) for c in cols])
 
 
