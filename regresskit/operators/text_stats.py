@@ -21,8 +21,10 @@ def doc_features(documents: DataFrame) -> DataFrame:
     """
     tokens = F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0)
     base = documents.where(F.col("text").isNotNull() & F.col("n_chars").isNotNull() & (F.col("n_chars") > 0)).select(
-        "doc_id", "text", "n_chars", tokens.alias("tokens")
+        F.inline(F.array(F.struct("doc_id", "text", "n_chars", tokens.alias("tokens"))))
     )
+    # The generator above keeps the token extraction to once per document;
+    # a plain projection would let the filter below inline it again.
     base = base.where(F.size("tokens") > 0)
     n_tok = F.size("tokens").cast("double")
     length = F.length("text").cast("double")

@@ -4,9 +4,10 @@ A trial splits the rows with the keyed hash split, fits one model variant on
 the training side and scores both sides. All of it comes from one data pass:
 ``block_moments`` computes each side's sufficient statistics, the fit runs on
 the training side's p x p matrix on the driver, and both errors follow from
-the fitted weights and each side's statistics. So a trial costs one scan of
-its input however many rows there are, and comparing variants on the same
-seed costs one scan for all of them.
+the fitted weights and each side's statistics. Because a row's side depends
+only on the seed and its key, one scan can feed the statistics of every seed
+at once: ten seeds, or three variants times ten seeds, cost a single scan of
+the input however many rows there are.
 
 Variants, as in the original job:
 
@@ -130,17 +131,31 @@ def repeated_holdout(
     key: str = "record_id",
     shift: np.ndarray | None = None,
     on_trial=None,
+    shared_pass: bool = True,
 ) -> list[TrialResult]:
-    """Trials for each seed, one after another, every stage refitted per seed.
-
-    Each trial makes its own pass over ``data``, so trial times are
-    comparable. Callers that run many trials should pass a materialised
-    ``data`` and a precomputed ``shift`` (see ``prepare``). ``on_trial`` is
-    called with each finished result, for callers that save trials as they go.
+    """Trials for each seed, every stage refitted on that seed's training side.
+
+    With ``shared_pass`` (the default) one scan of ``data`` yields every
+    seed's training and test statistics, and the trials then fit one after
+    another from them; each trial's ``time_ms`` is its own fit and scoring
+    plus an equal share of the scan, so times stay comparable. Without it
+    each trial scans ``data`` itself (pass a materialised ``data`` then).
+    ``on_trial`` is called with each finished result.
     """
+    seeds = list(seeds)
     if shift is None:
         shift = column_means(data, list(features) + [label])
     out = []
+    if shared_pass:
+        t0 = time.perf_counter()
+        stats = split_stats(data, features, label, seeds, key, shift)
+        share = (time.perf_counter() - t0) * 1000.0 / max(len(seeds), 1)
+        for s in seeds:
+            r = _trial(stats[s], len(features), variant, k, share)
+            if on_trial is not None:
+                on_trial(r)
+            out.append(r)
+        return out
     for s in seeds:
         r = holdout_trial(data, features, label, s, variant, k, key, shift)
         if on_trial is not None:
@@ -158,21 +173,19 @@ def compare_variants(
     key: str = "record_id",
     shift: np.ndarray | None = None,
 ) -> list[TrialResult]:
-    """Every variant on the same seeded splits.
+    """Every variant on the same seeded splits, from one scan of ``data``.
 
-    One pass per seed serves all variants of that seed; each variant's fit
-    is its own. A trial's ``time_ms`` is that seed's pass plus its own fit.
+    The scan yields each seed's training and test statistics; every
+    (variant, seed) trial then refits all of its stages from them. A trial's
+    ``time_ms`` is its own fit and scoring plus an equal share of the scan.
     """
+    seeds = list(seeds)
     if shift is None:
         shift = column_means(data, list(features) + [label])
-    out = []
-    for s in seeds:
-        t0 = time.perf_counter()
-        stats = split_stats(data, features, label, [s], key, shift)[s]
-        pass_ms = (time.perf_counter() - t0) * 1000.0
-        for variant, k in variants:
-            out.append(_trial(stats, len(features), variant, k, pass_ms))
-    return [r for v, _ in variants for r in out if r.variant == v]
+    t0 = time.perf_counter()
+    stats = split_stats(data, features, label, seeds, key, shift)
+    share = (time.perf_counter() - t0) * 1000.0 / max(len(seeds) * len(variants), 1)
+    return [_trial(stats[s], len(features), v, k, share) for v, k in variants for s in seeds]
 
 
 def prepare(data: DataFrame, features: list[str], label: str, materialize_input: bool = True):

@@ -93,8 +93,7 @@ def holdout_job(
     typed = materialize(typed, "export-typed")
     data, rejected, feats = model_table(typed)
     quarantine.unionByName(rejected).write.mode(mode).parquet(paths["quarantine"])
-    data, shift = ex.prepare(data, feats, EXPORT_LABEL)
-    trials = ex.repeated_holdout(data, feats, EXPORT_LABEL, seeds, variant, k, EXPORT_KEY, shift)
+    trials = ex.repeated_holdout(data, feats, EXPORT_LABEL, seeds, variant, k, EXPORT_KEY)
     results = csv_io.results_table(spark, trials).coalesce(1)
     csv_io.csv_sink(results, paths["results"], replace=replace)
     csv_io.csv_sink(csv_io.test_rmse_summary(results).coalesce(1), paths["summary"], replace=replace)

@@ -85,8 +85,8 @@ def _write_trials(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def repeated_holdout(spark: SparkSession, data_dir: str, seeds=SEEDS) -> DataFrame:
-    """Raw trials for seeds 0 to 9, one after another; the trial table is written."""
-    md = model_data(spark, data_dir, materialize_input=True)
+    """Raw trials for seeds 0 to 9 from one scan of the clean records; the trial table is written."""
+    md = model_data(spark, data_dir)
     results = ex.repeated_holdout(md.data, md.features, md.label, seeds, "raw", None, RECORD, md.shift)
     df = _single_row(spark, _trial_rows(results), TRIAL_ROW)
     return _write_trials(spark, df, "repeated-holdout")
@@ -318,8 +318,8 @@ STANDARD_VARIANTS = (("raw", None), ("scaled", None), ("pca", 3))
 
 
 def compare_variants(spark: SparkSession, data_dir: str, seeds=SEEDS) -> DataFrame:
-    """Trials of raw, scaled and pca (k = 3) on the same seeded splits."""
-    md = model_data(spark, data_dir, materialize_input=True)
+    """Trials of raw, scaled and pca (k = 3) on the same seeded splits, from one scan."""
+    md = model_data(spark, data_dir)
     results = ex.compare_variants(md.data, md.features, md.label, STANDARD_VARIANTS, seeds, RECORD, md.shift)
     return ex.trials_frame(spark, results)
 
