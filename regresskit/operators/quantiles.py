@@ -19,6 +19,7 @@ p * (n - 1) of the sorted non-missing values.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -125,3 +126,226 @@ def _select_in_brackets(data: DataFrame, targets: DataFrame, keys: list[str]) ->
         F.lit(None).cast("double").alias("_vhi"), F.lit(False).alias("_ok"),
     )
     return found.unionByName(missing)
+
+
+# Largest number of rows inside one bracket whose values are gathered and
+# ranked; wider brackets are narrowed by a histogram pass first.
+MAX_WINDOW = 1_000_000
+# Bins of each narrowing histogram.
+BINS = 1024
+# Columns per aggregation in the wide form.
+CHUNK = 100
+
+
+def _chunks(items, size):
+    for i in range(0, len(items), size):
+        yield items[i : i + size]
+
+
+def column_quantiles(
+    df: DataFrame,
+    cols: list[str],
+    probs: list[float],
+    accuracy: int = 1000,
+    counts: dict[str, int] | None = None,
+    bounds: dict[str, tuple[float, float]] | None = None,
+) -> dict[str, dict[float, float | None]]:
+    """Exact interpolated quantiles of each column of a wide table (NaN and null skipped).
+
+    The bracket-and-verify method on the wide table, with NumPy doing the
+    per-row work inside tasks:
+
+    1. one ``percentile_approx`` per column brackets each target rank;
+    2. a counting pass gives, per target, the exact number of values below
+       the bracket and a histogram of the values inside it; the driver
+       checks the bracket and narrows it to the bins holding the target
+       ranks, repeating until few rows remain inside;
+    3. a last pass gathers the distinct values inside each bracket with their
+       counts, which Spark sums and the driver ranks.
+
+    Only per-task partial counts and the small final windows are shuffled.
+    ``counts`` and ``bounds`` (min, max) per column, when known, save a pass.
+    """
+    from regresskit.functions.columns import nan_to_null
+
+    vals = {c: nan_to_null(c) for c in cols}
+    if counts is None or bounds is None:
+        counts, bounds = {}, {}
+        for chunk in _chunks(cols, CHUNK):
+            exprs = []
+            for i, c in enumerate(chunk):
+                exprs += [F.count(vals[c]).alias(f"n{i}"), F.min(vals[c]).alias(f"a{i}"), F.max(vals[c]).alias(f"b{i}")]
+            row = df.agg(*exprs).first()
+            for i, c in enumerate(chunk):
+                counts[c] = int(row[f"n{i}"])
+                bounds[c] = (row[f"a{i}"], row[f"b{i}"])
+    targets = []
+    for c in cols:
+        n = counts[c]
+        if n == 0:
+            continue
+        for p in probs:
+            lo = math.floor(p * (n - 1))
+            targets.append({"col": c, "p": p, "n": n, "lo": lo, "hi": min(lo + 1, n - 1)})
+    delta = 3.0 / accuracy
+    fr = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
+    for chunk in _chunks(sorted({t["col"] for t in targets}, key=cols.index), CHUNK):
+        row = df.agg(*[F.percentile_approx(vals[c], fr, accuracy).alias(f"q{i}") for i, c in enumerate(chunk)]).first()
+        for i, c in enumerate(chunk):
+            qs = dict(zip(fr, row[f"q{i}"]))
+            for t in targets:
+                if t["col"] == c:
+                    t["a"] = float(qs[min(1.0, max(0.0, t["p"] - delta))])
+                    t["b"] = float(qs[min(1.0, max(0.0, t["p"] + delta))])
+    result: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in cols}
+    pending = targets
+    for _ in range(64):
+        if not pending:
+            break
+        _histogram_pass(df, vals, pending)
+        gather, again = [], []
+        for t in pending:
+            if t["below"] > t["lo"]:
+                t["a"] = float(bounds[t["col"]][0])
+                again.append(t)
+            elif t["below"] + t["inside"] < t["hi"] + 1:
+                t["b"] = float(bounds[t["col"]][1])
+                again.append(t)
+            elif t["a"] == t["b"]:
+                result[t["col"]][t["p"]] = t["a"]
+            elif t["inside"] <= MAX_WINDOW or t["inside"] == t.get("prev_inside") or not _narrow(t):
+                # Few rows, or a cluster that narrowing no longer splits (ties):
+                # the gather pass reduces each task's rows to distinct values.
+                gather.append(t)
+            else:
+                t["prev_inside"] = t["inside"]
+                again.append(t)
+        if gather:
+            _gather_pass(df, vals, gather, result)
+        pending = again
+    if pending:
+        raise RuntimeError("exact quantile brackets did not converge")
+    return result
+
+
+def _block(pdf, idx):
+    return pdf.iloc[:, idx].to_numpy(dtype="float64", na_value=float("nan"))
+
+
+def _histogram_partials(layout, targets):
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        below = np.zeros(len(targets), dtype=np.int64)
+        hist = np.zeros((len(targets), BINS), dtype=np.int64)
+        for pdf in batches:
+            for i, t in enumerate(targets):
+                v = _block(pdf, layout[t["col"]])
+                v = v[~np.isnan(v)]
+                below[i] += int((v < t["a"]).sum())
+                inside = v[(v >= t["a"]) & (v <= t["b"])]
+                if len(inside):
+                    if t["b"] > t["a"]:
+                        edges = np.linspace(t["a"], t["b"], BINS + 1)
+                        pos = np.clip(np.searchsorted(edges, inside, side="right") - 1, 0, BINS - 1)
+                        hist[i] += np.bincount(pos, minlength=BINS)
+                    else:
+                        hist[i, 0] += len(inside)
+        # Sparse output: one row per target for the count below the bracket
+        # (bin -1) and one per non-empty bin.
+        ts, bins = np.nonzero(hist)
+        yield pd.DataFrame(
+            {
+                "t": np.concatenate([np.arange(len(targets)), ts]).astype(np.int32),
+                "bin": np.concatenate([np.full(len(targets), -1), bins]).astype(np.int32),
+                "c": np.concatenate([below, hist[ts, bins]]).astype(np.int64),
+            }
+        )
+
+    return run
+
+
+def _histogram_pass(df, vals, targets):
+    needed = sorted({t["col"] for t in targets})
+    layout = {c: i for i, c in enumerate(needed)}
+    plain = [{"col": t["col"], "a": t["a"], "b": t["b"]} for t in targets]
+    parts = df.select(*[vals[c].alias(f"x{i}") for i, c in enumerate(needed)]).mapInPandas(
+        _histogram_partials(layout, plain), "t int, bin int, c long"
+    )
+    summed = parts.groupBy("t", "bin").agg(F.sum("c").alias("c"))
+    hist = {i: [0] * BINS for i in range(len(targets))}
+    below = {i: 0 for i in range(len(targets))}
+    for r in summed.collect():
+        if r["bin"] < 0:
+            below[r["t"]] = int(r["c"])
+        else:
+            hist[r["t"]][r["bin"]] = int(r["c"])
+    for i, t in enumerate(targets):
+        t["below"], t["hist"] = below[i], hist[i]
+        t["inside"] = sum(hist[i])
+
+
+def _narrow(t) -> bool:
+    """Shrink the bracket to the histogram bins holding both target ranks."""
+    if not t["b"] > t["a"]:
+        return False
+    edges = [t["a"] + (t["b"] - t["a"]) * k / BINS for k in range(BINS + 1)]
+    cum = t["below"]
+    first = last = None
+    before = t["below"]
+    for k, c in enumerate(t["hist"]):
+        if first is None and cum + c > t["lo"]:
+            first, before = k, cum
+        if cum + c > t["hi"]:
+            last = k
+            break
+        cum += c
+    if first is None or last is None or (first == 0 and last == BINS - 1):
+        return False
+    t["a"], t["b"] = edges[first], edges[last + 1]
+    t["below_hint"] = before
+    return True
+
+
+def _gather_partials(layout, targets):
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        acc = {i: [] for i in range(len(targets))}
+        for pdf in batches:
+            for i, t in enumerate(targets):
+                v = _block(pdf, layout[t["col"]])
+                v = v[(v >= t["a"]) & (v <= t["b"])]
+                if len(v):
+                    acc[i].append(v)
+        for i, chunks in acc.items():
+            if chunks:
+                u, c = np.unique(np.concatenate(chunks), return_counts=True)
+                yield pd.DataFrame({"t": np.full(len(u), i, dtype=np.int32), "v": u, "c": c.astype(np.int64)})
+
+    return run
+
+
+def _gather_pass(df, vals, targets, result):
+    needed = sorted({t["col"] for t in targets})
+    layout = {c: i for i, c in enumerate(needed)}
+    plain = [{"col": t["col"], "a": t["a"], "b": t["b"]} for t in targets]
+    parts = df.select(*[vals[c].alias(f"x{i}") for i, c in enumerate(needed)]).mapInPandas(
+        _gather_partials(layout, plain), "t int, v double, c long"
+    )
+    window = parts.groupBy("t", "v").agg(F.sum("c").alias("c"))
+    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = window.withColumn("cum", F.sum("c").over(w))
+    meta = df.sparkSession.createDataFrame(
+        [(i, t["below"], t["lo"], t["hi"]) for i, t in enumerate(targets)], "t int, below long, lo long, hi long"
+    )
+    picked = ranked.join(F.broadcast(meta), "t").groupBy("t").agg(
+        F.min(F.when(F.col("below") + F.col("cum") > F.col("lo"), F.col("v"))).alias("vlo"),
+        F.min(F.when(F.col("below") + F.col("cum") > F.col("hi"), F.col("v"))).alias("vhi"),
+    )
+    for r in picked.collect():
+        t = targets[r["t"]]
+        h = t["p"] * (t["n"] - 1)
+        result[t["col"]][t["p"]] = r["vlo"] + (h - t["lo"]) * (r["vhi"] - r["vlo"])

@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from regresskit.functions.columns import col, nan_to_null
 from regresskit.operators.moments import column_means, pairwise_moments
-from regresskit.operators.quantiles import exact_quantiles
-from regresskit.session import checkpoint_root
+from regresskit.operators.quantiles import column_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -70,27 +69,36 @@ def moments_profile(df: DataFrame, cols: list[str]) -> DataFrame:
 def profile(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per column: count, mean, stddev, min, q25, q50, q75, max.
 
-    Quartiles interpolate linearly at position p * (count - 1). With
-    ``exact=False`` they come from ``percentile_approx`` with rank error at
-    most count / accuracy.
+    Quartiles interpolate linearly at position p * (count - 1). Exact ones
+    come from ``column_quantiles`` (sketch brackets, verified and ranked
+    without gathering a column); with ``exact=False`` they are
+    ``percentile_approx`` values with rank error at most count / accuracy.
     """
-    checkpoint_root(df.sparkSession)
-    long = long_values(df, cols)
-    base = moments_profile(df, cols)
+    spark = df.sparkSession
+    base = moments_profile(df, cols).orderBy("position").collect()
     if exact:
-        q = exact_quantiles(long, ["position", "column"], "value", list(QUARTILES), accuracy)
-        wide = q.groupBy("position", "column").pivot("prob", list(QUARTILES)).agg(F.first("quantile"))
-        names = {str(p): f"q{int(p * 100)}" for p in QUARTILES}
-        wide = wide.select("position", "column", *[F.col(f"`{k}`").alias(v) for k, v in names.items()])
+        counts = {r["column"]: int(r["count"]) for r in base}
+        bounds = {r["column"]: (r["min"], r["max"]) for r in base}
+        qs = column_quantiles(df, cols, list(QUARTILES), counts=counts, bounds=bounds)
     else:
-        approx = F.percentile_approx("value", list(QUARTILES), accuracy)
-        wide = long.groupBy("position", "column").agg(approx.alias("_q")).select(
-            "position", "column", *[F.col("_q")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUARTILES)]
+        qs = {}
+        for start in range(0, len(cols), 100):
+            chunk = cols[start : start + 100]
+            row = df.agg(*[F.percentile_approx(nan_to_null(c), list(QUARTILES), accuracy).alias(f"q{i}") for i, c in enumerate(chunk)]).first()
+            for i, c in enumerate(chunk):
+                qs[c] = dict(zip(QUARTILES, row[f"q{i}"] or [None] * len(QUARTILES)))
+    rows = [
+        (
+            int(r["position"]), r["column"], int(r["count"]), r["mean"], r["stddev"], r["min"],
+            qs[r["column"]][0.25], qs[r["column"]][0.5], qs[r["column"]][0.75], r["max"],
         )
-    out = base.join(wide, ["position", "column"], "left")
-    return out.select(
-        F.col("position").cast("int"), "column", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max"
-    ).orderBy("position")
+        for r in base
+    ]
+    schema = (
+        "position int, column string, count bigint, mean double, stddev double, min double, "
+        "q25 double, q50 double, q75 double, max double"
+    )
+    return spark.createDataFrame(rows, schema)
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:

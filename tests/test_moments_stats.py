@@ -115,3 +115,23 @@ def test_head_is_repeatable_top_n(spark):
     df = spark.createDataFrame([(i % 7, i) for i in range(50)], "t int, id int").repartition(5)
     rows = stats.head(df, 5, ["t", "id"]).collect()
     assert [(r["rank"], r["t"], r["id"]) for r in rows] == [(1, 0, 0), (2, 0, 7), (3, 0, 14), (4, 0, 21), (5, 0, 28)]
+
+
+def test_column_quantiles_narrow_wide_brackets_and_ties(spark, monkeypatch):
+    from regresskit.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_WINDOW", 50)
+    rng = np.random.default_rng(5)
+    n = 6000
+    heavy = rng.pareto(1.5, n) * 1000
+    heavy[: n // 3] = 7.0
+    spiky = np.where(rng.random(n) < 0.5, 0.0, rng.normal(size=n))
+    spiky[rng.random(n) < 0.05] = np.nan
+    pdf = pd.DataFrame({"heavy": heavy, "spiky": spiky})
+    df = spark.createDataFrame(pdf).repartition(3)
+    probs = [0.25, 0.5, 0.75]
+    got = quantiles.column_quantiles(df, ["heavy", "spiky"], probs, accuracy=50)
+    for c in ("heavy", "spiky"):
+        v = pdf[c].dropna().to_numpy()
+        for p in probs:
+            assert got[c][p] == pytest.approx(np.percentile(v, p * 100, method="linear"), rel=1e-12, abs=1e-12)
