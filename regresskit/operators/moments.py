@@ -5,16 +5,18 @@ covariance in this library is a function of a few small matrices: the row
 count, the column means and the centred cross-product ("co-moment") matrix.
 They are computed here in one distributed pass:
 
-* each task turns its Arrow batches into a NumPy block and adds
-  ``X.T @ X`` (BLAS) for every group it sees;
-* each task emits one row per group with its partial sums;
-* Spark adds the partial sums position by position (a normal partial/final
-  hash aggregation), so only ``tasks x groups x p^2`` numbers are shuffled and
-  only ``groups x p^2`` reach the driver, however many rows there are.
-
-Sums are taken around a fixed shift (normally the column means from a cheap
-earlier pass), which keeps the cross-products free of catastrophic
-cancellation when a column's mean is large against its spread.
+* each task turns its Arrow batches into NumPy blocks, computes each
+  block's mean and centred ``X.T @ X`` (BLAS) per group, and merges blocks
+  with the pairwise update for means and co-moments, which never subtracts
+  large sums;
+* each task emits one row per group (count, mean, co-moment);
+* Spark merges those rows in two small aggregations (count-weighted means,
+  then co-moments plus the spread of the task means), so only
+  ``tasks x groups x p^2`` numbers move and only ``groups x p^2`` reach the
+  driver, however many rows there are.
+
+Pairwise-complete covariances (``pairwise_moments``) sum cross-products
+around a fixed shift instead, since every pair has its own set of rows.
 """
 
 from __future__ import annotations
@@ -49,17 +51,6 @@ class Moments:
             return np.full((self.p, self.p), np.nan)
         return self.comoment / (self.n - 1)
 
-    @staticmethod
-    def from_shifted(n: float, s: np.ndarray, q: np.ndarray, shift: np.ndarray) -> "Moments":
-        n = int(round(n))
-        if n == 0:
-            p = len(shift)
-            return Moments(0, np.full(p, np.nan), np.zeros((p, p)))
-        d = s / n
-        comoment = q - np.outer(s, s) / n
-        comoment = (comoment + comoment.T) / 2
-        return Moments(n, shift + d, comoment)
-
 
 def column_means(df: DataFrame, cols: list[str | Column]) -> np.ndarray:
     """Means of the columns (NaN and null skipped); 0 where a column is empty."""
@@ -73,12 +64,31 @@ def _check_width(p: int) -> None:
         raise ValueError(f"{p} columns exceed the supported width of {MAX_COLUMNS}")
 
 
-def _block_partials(p: int, shift: np.ndarray, n_splits: int):
-    """Per-partition partial sums of complete-case moments.
+def _reduce(parts: DataFrame) -> dict[int, np.ndarray]:
+    """Add partial stat vectors position by position, in Spark, and collect."""
+    summed = (
+        parts.select("slot", F.posexplode("stats").alias("pos", "v"))
+        .groupBy("slot", "pos")
+        .agg(F.sum("v").alias("v"))
+    )
+    out: dict[int, dict[int, float]] = {}
+    for r in summed.collect():
+        out.setdefault(r["slot"], {})[r["pos"]] = r["v"]
+    result = {}
+    for slot, vals in out.items():
+        vec = np.zeros(max(vals) + 1)
+        for k, v in vals.items():
+            vec[k] = v
+        result[slot] = vec
+    return result
+
 
-    With ``n_splits`` membership columns after the p values (1 = training
-    side, 0 = test side), slot 2*j is split j's training side and 2*j+1 its
-    test side. Without them every row is in slot 0.
+def _merged_partials(p: int, n_splits: int):
+    """Per-partition moments about the partition's own mean, merged batch by batch.
+
+    Two blocks with counts n_a, n_b, means m_a, m_b and co-moments M_a, M_b
+    merge into M_a + M_b + (n_a n_b / n)(m_a - m_b)(m_a - m_b)^T, which never
+    subtracts large sums, so no global shift is needed.
     """
     iu = np.triu_indices(p)
 
@@ -87,7 +97,7 @@ def _block_partials(p: int, shift: np.ndarray, n_splits: int):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf.iloc[:, :p].to_numpy(dtype=np.float64) - shift
+            x = pdf.iloc[:, :p].to_numpy(dtype=np.float64)
             if n_splits == 0:
                 slots = [(0, None)]
             else:
@@ -99,37 +109,77 @@ def _block_partials(p: int, shift: np.ndarray, n_splits: int):
                     slots.append((2 * j + 1, ~train))
             for slot, mask in slots:
                 xg = x if mask is None else x[mask]
-                if len(xg) == 0:
+                nb = len(xg)
+                if nb == 0:
                     continue
+                mb = xg.mean(axis=0)
+                cb = xg - mb
+                mm = cb.T @ cb
                 a = acc.get(slot)
                 if a is None:
-                    a = acc[slot] = [0.0, np.zeros(p), np.zeros((p, p))]
-                a[0] += len(xg)
-                a[1] += xg.sum(axis=0)
-                a[2] += xg.T @ xg
-        for slot, (n, s, q) in acc.items():
-            yield pd.DataFrame({"slot": [slot], "stats": [np.concatenate([[n], s, q[iu]])]})
+                    acc[slot] = [float(nb), mb, mm]
+                    continue
+                n, m, big = a
+                d = mb - m
+                total = n + nb
+                big += mm + np.outer(d, d) * (n * nb / total)
+                a[1] = m + d * (nb / total)
+                a[0] = total
+        for slot, (n, m, big) in acc.items():
+            yield pd.DataFrame({"slot": [slot], "n": [n], "mean": [m], "m2": [big[iu]]})
 
     return run
 
 
-def _reduce(parts: DataFrame) -> dict[int, np.ndarray]:
-    """Add partial stat vectors position by position, in Spark, and collect."""
+def _merge_across_tasks(parts: DataFrame, p: int) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Combine per-task (n, mean, co-moment) rows in Spark, exactly as pairs merge.
+
+    Step one sums counts and count-weighted means per group; step two adds
+    each task's co-moment plus n_k d_k d_k^T, d_k being its mean minus the
+    group mean. Both steps read only the small table of per-task rows.
+    """
+    parts = parts.checkpoint()
+    means = (
+        parts.select("slot", "n", F.posexplode("mean").alias("i", "v"))
+        .groupBy("slot", "i")
+        .agg(F.sum(F.col("n") * F.col("v")).alias("s"), F.sum("n").alias("n"))
+        .collect()
+    )
+    group_n: dict[int, float] = {}
+    group_mean: dict[int, np.ndarray] = {}
+    for r in means:
+        group_n[r["slot"]] = r["n"]
+        group_mean.setdefault(r["slot"], np.zeros(p))[r["i"]] = r["s"] / r["n"]
+    if not group_mean:
+        return {}
+    iu_i, iu_j = np.triu_indices(p)
+    mean_by_slot = F.create_map(
+        *[x for slot, m in group_mean.items() for x in (F.lit(slot), F.array(*[F.lit(float(v)) for v in m]))]
+    )
+    d = F.zip_with(F.col("mean"), F.element_at(mean_by_slot, F.col("slot")), lambda a, b: a - b)
+    ii = F.array(*[F.lit(int(v)) for v in iu_i])
+    jj = F.array(*[F.lit(int(v)) for v in iu_j])
+    terms = F.transform(
+        F.col("m2"),
+        lambda v, k: v + F.col("n") * F.element_at(F.col("_d"), F.element_at(ii, k + 1) + 1) * F.element_at(F.col("_d"), F.element_at(jj, k + 1) + 1),
+    )
     summed = (
-        parts.select("slot", F.posexplode("stats").alias("pos", "v"))
+        parts.withColumn("_d", d)
+        .select("slot", F.posexplode(terms).alias("pos", "v"))
         .groupBy("slot", "pos")
         .agg(F.sum("v").alias("v"))
+        .collect()
     )
-    out: dict[int, dict[int, float]] = {}
-    for r in summed.collect():
-        out.setdefault(r["slot"], {})[r["pos"]] = r["v"]
-    result = {}
-    for slot, vals in out.items():
-        vec = np.zeros(max(vals) + 1)
-        for k, v in vals.items():
-            vec[k] = v
-        result[slot] = vec
-    return result
+    m2: dict[int, np.ndarray] = {}
+    for r in summed:
+        m2.setdefault(r["slot"], np.zeros(len(iu_i)))[r["pos"]] = r["v"]
+    out = {}
+    for slot, mean in group_mean.items():
+        q = np.zeros((p, p))
+        q[iu_i, iu_j] = m2.get(slot, np.zeros(len(iu_i)))
+        q = q + np.triu(q, 1).T
+        out[slot] = (group_n[slot], mean, q)
+    return out
 
 
 def block_moments(
@@ -144,32 +194,28 @@ def block_moments(
     slot ``2*j`` / ``2*j+1`` to split j's training / test side, or slot 0 to
     all rows when no split is given. Rows must have no null or NaN in
     ``cols``; callers filter them first.
+
+    Each task keeps moments about its own mean and the tasks are merged
+    exactly, so the data is scanned once and no centring pass is needed.
+    ``shift`` is accepted for callers that already hold one and is unused.
     """
     p = len(cols)
     _check_width(p)
     splits = splits or []
-    if shift is None:
-        shift = column_means(df, list(cols))
-    shift = np.asarray(shift, dtype=np.float64)
     values = [col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]
     members = [s.cast("tinyint").alias(f"m{j}") for j, s in enumerate(splits)]
     parts = df.select(*values, *members).mapInPandas(
-        _block_partials(p, shift, len(splits)), "slot int, stats array<double>"
+        _merged_partials(p, len(splits)), "slot int, n double, mean array<double>, m2 array<double>"
     )
-    sums = _reduce(parts)
-    iu = np.triu_indices(p)
+    merged = _merge_across_tasks(parts, p)
     result = {}
     slots = range(2 * len(splits)) if splits else [0]
     for slot in slots:
-        vec = sums.get(slot)
-        if vec is None:
-            result[slot] = Moments.from_shifted(0, np.zeros(p), np.zeros((p, p)), shift)
+        if slot not in merged:
+            result[slot] = Moments(0, np.full(p, np.nan), np.zeros((p, p)))
             continue
-        n, s = vec[0], vec[1 : 1 + p]
-        q = np.zeros((p, p))
-        q[iu] = vec[1 + p :]
-        q = q + np.triu(q, 1).T
-        result[slot] = Moments.from_shifted(n, s, q, shift)
+        n, mean, q = merged[slot]
+        result[slot] = Moments(int(round(n)), mean, (q + q.T) / 2)
     return result
 
 

@@ -7,28 +7,19 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from regresskit.functions.columns import safe_log
-from regresskit.operators.moments import column_means
-from regresskit.operators.prepare import (
-    LABEL,
-    SHARES,
-    feature_columns,
-    model_input,
-    numeric_columns,
-    valid_condition,
-)
+from regresskit.operators.prepare import LABEL, feature_columns, model_input, numeric_columns
 from regresskit.session import materialize
 from regresskit.sources.tables import read_table
 
 
 @dataclass
 class ModelData:
-    """The clean, narrow experiment input and the centring shift of its columns."""
+    """The clean, narrow experiment input."""
 
     data: DataFrame
     features: list[str]
     label: str
-    shift: np.ndarray
+    shift: np.ndarray | None = None
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +34,13 @@ def measure_columns(df: DataFrame) -> list[str]:
 def model_data(spark: SparkSession, data_dir: str, materialize_input: bool = False) -> ModelData:
     """``valid_articles`` narrowed to keys, features and label.
 
-    The shift is taken from the valid rows before de-duplication, which
-    needs no shuffle; replays barely move a mean and the shift only has to
-    be near the data. With ``materialize_input`` the narrow table is written
-    once under the checkpoint folder so repeated trials scan it directly.
+    With ``materialize_input`` the narrow table is written once under the
+    checkpoint folder, so jobs that scan it several times read compact
+    Parquet instead of repeating the de-duplication shuffle.
     """
     src = articles(spark, data_dir)
     feats = feature_columns(src)
     data = model_input(src, feats)
-    raw_valid = src.where(valid_condition(feats)).select(*feats, safe_log(SHARES).alias(LABEL))
-    shift = column_means(raw_valid, feats + [LABEL])
     if materialize_input:
         data = materialize(data, "model-input")
-    return ModelData(data, feats, LABEL, shift)
+    return ModelData(data, feats, LABEL)

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from regresskit.functions.columns import is_train
 from regresskit.operators import linalg
 from regresskit.operators.linalg import FitError, LinearFit
-from regresskit.operators.moments import Moments, block_moments, column_means
+from regresskit.operators.moments import Moments, block_moments
 
 VARIANTS = ("raw", "scaled", "pca")
 DEFAULT_SEEDS = tuple(range(10))
@@ -139,12 +139,11 @@ def repeated_holdout(
     seed's training and test statistics, and the trials then fit one after
     another from them; each trial's ``time_ms`` is its own fit and scoring
     plus an equal share of the scan, so times stay comparable. Without it
-    each trial scans ``data`` itself (pass a materialised ``data`` then).
+    each trial scans ``data`` itself (pass a materialised ``data`` then, so
+    the scans do not repeat its shuffles).
     ``on_trial`` is called with each finished result.
     """
     seeds = list(seeds)
-    if shift is None:
-        shift = column_means(data, list(features) + [label])
     out = []
     if shared_pass:
         t0 = time.perf_counter()
@@ -180,23 +179,12 @@ def compare_variants(
     ``time_ms`` is its own fit and scoring plus an equal share of the scan.
     """
     seeds = list(seeds)
-    if shift is None:
-        shift = column_means(data, list(features) + [label])
     t0 = time.perf_counter()
     stats = split_stats(data, features, label, seeds, key, shift)
     share = (time.perf_counter() - t0) * 1000.0 / max(len(seeds) * len(variants), 1)
     return [_trial(stats[s], len(features), v, k, share) for v, k in variants for s in seeds]
 
 
-def prepare(data: DataFrame, features: list[str], label: str, materialize_input: bool = True):
-    """Write the narrow experiment input once and compute the shared shift."""
-    from regresskit.session import materialize
-
-    if materialize_input:
-        data = materialize(data, "experiment-input")
-    return data, column_means(data, list(features) + [label])
-
-
 TRIAL_SCHEMA = T.StructType(
     [
         T.StructField("variant", T.StringType(), False),

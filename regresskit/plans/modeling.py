@@ -9,23 +9,18 @@ variants or parameter sweeps on one seed share a pass.
 
 from __future__ import annotations
 
-import math
-import time
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from regresskit.functions.columns import col, is_missing, is_train
+from regresskit.functions.columns import col, is_train
 from regresskit.operators import linalg
 from regresskit.operators import prepare as prep
 from regresskit.operators.linalg import FitError, LinearFit
-from regresskit.operators.moments import block_moments, column_means
 from regresskit.operators.quantiles import exact_quantiles
 from regresskit.plans import experiment as ex
 from regresskit.plans.article_data import ModelData, articles, model_data
-from regresskit.session import materialize, scratch_path
+from regresskit.session import scratch_path
 
 SEEDS = ex.DEFAULT_SEEDS
 RECORD = prep.RECORD_KEY
@@ -381,7 +376,5 @@ def holdout_latest_articles(spark: SparkSession, data_dir: str, seeds=SEEDS) ->
     data = latest.where(prep.valid_condition(feats)).select(
         RECORD, prep.ARTICLE_KEY, *[col(c) for c in feats], prep.safe_log(prep.SHARES).alias(prep.LABEL)
     )
-    data = materialize(data, "latest-articles")
-    shift = column_means(data, feats + [prep.LABEL])
-    results = ex.repeated_holdout(data, feats, prep.LABEL, seeds, "raw", None, prep.ARTICLE_KEY, shift)
+    results = ex.repeated_holdout(data, feats, prep.LABEL, seeds, "raw", None, prep.ARTICLE_KEY)
     return spark.createDataFrame(_trial_rows(results), TRIAL_ROW)

@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from regresskit.functions.columns import is_train
 from regresskit.operators import stats
