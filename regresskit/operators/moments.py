@@ -29,9 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regresskit.functions.columns import col, nan_to_null
+from regresskit.session import materialize
 
 # Width limit for the driver-side matrices: p x p doubles per group.
 MAX_COLUMNS = 4096
+# Per-task partial rows merged by one task when combining: a tree level that
+# keeps the final shuffle at tasks / FOLD rows per group.
+FOLD = 64
 
 
 @dataclass
@@ -131,14 +135,32 @@ def _merged_partials(p: int, n_splits: int):
     return run
 
 
+def _recentre(group_mean: dict[int, np.ndarray], iu_i: np.ndarray, iu_j: np.ndarray):
+    """Per partition: sum of each task's co-moment plus n_k d_k d_k^T (upper triangle)."""
+
+    def run(batches):
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for slot, rows in pdf.groupby("slot"):
+                n = rows["n"].to_numpy(dtype=np.float64)
+                d = np.stack(rows["mean"].to_numpy()) - group_mean[int(slot)]
+                m2 = np.stack(rows["m2"].to_numpy()).sum(axis=0) + (n[:, None] * d[:, iu_i] * d[:, iu_j]).sum(axis=0)
+                acc[int(slot)] = acc.get(int(slot), 0.0) + m2
+        for slot, m2 in acc.items():
+            yield pd.DataFrame({"slot": [slot], "m2": [m2]})
+
+    return run
+
+
 def _merge_across_tasks(parts: DataFrame, p: int) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Combine per-task (n, mean, co-moment) rows in Spark, exactly as pairs merge.
 
     Step one sums counts and count-weighted means per group; step two adds
     each task's co-moment plus n_k d_k d_k^T, d_k being its mean minus the
-    group mean. Both steps read only the small table of per-task rows.
+    group mean. Both steps read only the small table of per-task rows, which
+    is written once (so the data pass runs once) and read twice.
     """
-    parts = parts.checkpoint()
+    parts = materialize(parts, "moment-partials")
     means = (
         parts.select("slot", "n", F.posexplode("mean").alias("i", "v"))
         .groupBy("slot", "i")
@@ -153,19 +175,11 @@ def _merge_across_tasks(parts: DataFrame, p: int) -> dict[int, tuple[float, np.n
     if not group_mean:
         return {}
     iu_i, iu_j = np.triu_indices(p)
-    mean_by_slot = F.create_map(
-        *[x for slot, m in group_mean.items() for x in (F.lit(slot), F.array(*[F.lit(float(v)) for v in m]))]
-    )
-    d = F.zip_with(F.col("mean"), F.element_at(mean_by_slot, F.col("slot")), lambda a, b: a - b)
-    ii = F.array(*[F.lit(int(v)) for v in iu_i])
-    jj = F.array(*[F.lit(int(v)) for v in iu_j])
-    terms = F.transform(
-        F.col("m2"),
-        lambda v, k: v + F.col("n") * F.element_at(F.col("_d"), F.element_at(ii, k + 1) + 1) * F.element_at(F.col("_d"), F.element_at(jj, k + 1) + 1),
-    )
+    n_parts = parts.rdd.getNumPartitions()
+    folded = parts.coalesce(max(1, -(-n_parts // FOLD)))
     summed = (
-        parts.withColumn("_d", d)
-        .select("slot", F.posexplode(terms).alias("pos", "v"))
+        folded.mapInPandas(_recentre(group_mean, iu_i, iu_j), "slot int, m2 array<double>")
+        .select("slot", F.posexplode("m2").alias("pos", "v"))
         .groupBy("slot", "pos")
         .agg(F.sum("v").alias("v"))
         .collect()

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regresskit.functions.columns import is_missing
+from regresskit.session import materialize
 
 DEFAULT_ACCURACY = 10000
 
@@ -73,14 +74,14 @@ def exact_quantiles(
     targets = targets.withColumn("_lo", F.floor(pos).cast("long")).withColumn(
         "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)
     )
-    targets = targets.checkpoint()
+    targets = materialize(targets, "quantile-targets")
 
     results = []
     pending = targets
     for attempt in range(4):
         if attempt == 3:
             pending = pending.withColumn("_a", F.lit(float("-inf"))).withColumn("_b", F.lit(float("inf")))
-        found = _select_in_brackets(data, pending, keys).checkpoint()
+        found = materialize(_select_in_brackets(data, pending, keys), "quantile-picks")
         results.append(found.where("_ok"))
         bad = found.where(~F.col("_ok")).select(*keys, "prob")
         if bad.isEmpty():
