@@ -7,8 +7,8 @@ WITH kept AS (
   QUALIFY row_number() OVER (PARTITION BY run_id, seed ORDER BY recorded_at DESC, trial_id DESC) = 1
 )
 SELECT run_id,
-       lower(trim(arg_max(variant, (recorded_at, trial_id)))) AS variant,
-       arg_max(k, (recorded_at, trial_id))::INTEGER AS k,
+       lower(trim(arg_max({'v': variant}, (recorded_at, trial_id)).v)) AS variant,
+       arg_max({'k': k}, (recorded_at, trial_id)).k::INTEGER AS k,
        count(test_rmse)::BIGINT AS n, avg(test_rmse) AS mean, stddev_samp(test_rmse) AS stddev,
        min(test_rmse) AS min, max(test_rmse) AS max
 FROM kept GROUP BY run_id
