@@ -124,3 +124,15 @@ def holdout_scaled_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_pca_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job_results(spark, data_dir, "pca")
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The summary folder: (summary, TEST_RMSE) rows of text, as the original job writes them."""
+    return spark.read.schema("summary string, TEST_RMSE string").option("header", False).csv(path)
+
+
+def holdout_raw_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, stddev, min and max of the ten raw trials' test errors, as written by the job."""
+    out = scratch_path(spark, "holdout-raw-summary")
+    paths = holdout_job(spark, _lines_path(data_dir), out, "raw")
+    return read_summary(spark, paths["summary"])

@@ -13,8 +13,12 @@ def test_holdout_job_writes_results_and_summary_once(spark, sf0001, tmp_dir):
     paths = export_jobs.holdout_job(spark, src, f"{tmp_dir}/out", "raw", seeds=range(3))
     res = export_jobs.read_results(spark, paths["results"]).orderBy("SEED").collect()
     assert [r["SEED"] for r in res] == [0, 1, 2]
-    summary = spark.read.csv(paths["summary"]).collect()
-    assert [r[0] for r in summary] == ["count", "mean", "stddev", "min", "max"]
+    summary = {r["summary"]: r["TEST_RMSE"] for r in export_jobs.read_summary(spark, paths["summary"]).collect()}
+    assert list(summary) == ["count", "mean", "stddev", "min", "max"]
+    tests = [r["TEST_RMSE"] for r in res]
+    assert summary["count"] == "3"
+    assert float(summary["mean"]) == pytest.approx(sum(tests) / 3, rel=1e-12)
+    assert float(summary["max"]) == max(tests) and float(summary["min"]) == min(tests)
     with pytest.raises(Exception):
         export_jobs.holdout_job(spark, src, f"{tmp_dir}/out", "raw", seeds=range(3))
     scaled = export_jobs.holdout_job(spark, src, f"{tmp_dir}/scaled", "scaled", seeds=range(3))
