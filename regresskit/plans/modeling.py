@@ -378,3 +378,27 @@ def holdout_latest_articles(spark: SparkSession, data_dir: str, seeds=SEEDS) ->
     )
     results = ex.repeated_holdout(data, feats, prep.LABEL, seeds, "raw", None, prep.ARTICLE_KEY)
     return spark.createDataFrame(_trial_rows(results), TRIAL_ROW)
+
+
+def ml_pipeline_trial(spark: SparkSession, data_dir: str, seed: int = 0, k: int = 3) -> DataFrame:
+    """The original Spark ML pipeline, every variant, on one seed beside the exact trials.
+
+    Both use the keyed split of the clean records. ``exact_*`` columns are the
+    moment-based fits; the pipeline's solver is capped at 20 iterations, so on
+    collinear features its errors can sit slightly above the exact ones.
+    """
+    from regresskit.operators import ml_pipeline
+
+    md = model_data(spark, data_dir, materialize_input=True)
+    train = md.data.where(is_train(seed, RECORD))
+    test = md.data.where(~is_train(seed, RECORD))
+    exact = {r.variant: r for r in ex.compare_variants(md.data, md.features, md.label, STANDARD_VARIANTS, [seed], RECORD)}
+    rows = []
+    for variant, kk in STANDARD_VARIANTS:
+        _, tr, te = ml_pipeline.pipeline_trial(train, test, md.features, md.label, variant, kk or k)
+        e = exact[variant]
+        rows.append((variant, kk, seed, tr, te, e.train_rmse, e.test_rmse))
+    return spark.createDataFrame(
+        rows,
+        "variant string, k int, seed int, train_rmse double, test_rmse double, exact_train_rmse double, exact_test_rmse double",
+    )

@@ -112,3 +112,17 @@ def test_article_trial_matches_numpy_on_collected_rows(spark, sf0001):
     by = {t.variant: t for t in comp}
     assert by["scaled"].test_rmse == pytest.approx(by["raw"].test_rmse, rel=1e-6)
     assert by["pca"].train_rmse >= by["raw"].train_rmse
+
+
+def test_spark_ml_pipeline_agrees_with_moment_fits(docs):
+    from regresskit.operators import ml_pipeline
+
+    train = docs.where(split_u(0, "doc_id") < 0.7)
+    test = docs.where(split_u(0, "doc_id") >= 0.7)
+    for variant, k in (("raw", None), ("scaled", None), ("pca", 3)):
+        model, tr, te = ml_pipeline.pipeline_trial(train, test, DOC_FEATURES, DOC_LABEL, variant, k or 3)
+        exact = ex.holdout_trial(docs, DOC_FEATURES, DOC_LABEL, 0, variant, k, "doc_id")
+        assert tr == pytest.approx(exact.train_rmse, rel=1e-8)
+        assert te == pytest.approx(exact.test_rmse, rel=1e-8)
+    ratios = ml_pipeline.pca_explained_variance(model)
+    np.testing.assert_allclose(ratios, [0.4796, 0.2535, 0.2205], atol=1e-4)
