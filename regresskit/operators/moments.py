@@ -15,12 +15,14 @@ They are computed here in one distributed pass:
   ``tasks x groups x p^2`` numbers move and only ``groups x p^2`` reach the
   driver, however many rows there are.
 
-Pairwise-complete covariances (``pairwise_moments``) sum cross-products
-around a fixed shift instead, since every pair has its own set of rows.
+Pairwise-complete covariances (``pairwise_moments``) use the same idea pair
+by pair: each task keeps pair counts, the two pair means and the co-moment
+about them, which merge exactly across tasks.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,13 +58,6 @@ class Moments:
         return self.comoment / (self.n - 1)
 
 
-def column_means(df: DataFrame, cols: list[str | Column]) -> np.ndarray:
-    """Means of the columns (NaN and null skipped); 0 where a column is empty."""
-    exprs = [F.avg(nan_to_null(c)).alias(f"m{i}") for i, c in enumerate(cols)]
-    row = df.agg(*exprs).first()
-    return np.array([0.0 if v is None else float(v) for v in row], dtype=np.float64)
-
-
 def _check_width(p: int) -> None:
     if p > MAX_COLUMNS:
         raise ValueError(f"{p} columns exceed the supported width of {MAX_COLUMNS}")
@@ -200,7 +195,6 @@ def block_moments(
     df: DataFrame,
     cols: list[str],
     splits: list[Column] | None = None,
-    shift: np.ndarray | None = None,
 ) -> dict[int, Moments]:
     """Complete-case moments of ``cols`` in one pass over ``df``.
 
@@ -211,7 +205,6 @@ def block_moments(
 
     Each task keeps moments about its own mean and the tasks are merged
     exactly, so the data is scanned once and no centring pass is needed.
-    ``shift`` is accepted for callers that already hold one and is unused.
     """
     p = len(cols)
     _check_width(p)
@@ -241,30 +234,84 @@ class PairwiseMoments:
     cov: np.ndarray
 
 
-def _pairwise_partials(p: int, shift: np.ndarray, target: int | None):
+def _pairwise_partials(p: int, target: int | None):
+    """Per-task pairwise counts, pair means and co-moments about those means.
+
+    Sums are taken around the task's first batch means (any nearby values
+    serve); before leaving the task they are turned into counts ``n``, the
+    mean ``u`` of the first column and ``v`` of the second over the rows where
+    both are present, and the co-moment ``c`` about those means. Those merge
+    across tasks exactly, pair by pair.
+    """
+
     def run(batches):
-        nn = sa = q = None
+        shift = nn = sa = sb = q = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf.to_numpy(dtype=np.float64) - shift
+            raw = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            if shift is None:
+                with warnings.catch_warnings():
+                    warnings.simplefilter("ignore", RuntimeWarning)
+                    shift = np.nan_to_num(np.nanmean(raw, axis=0))
+            x = raw - shift
             m = ~np.isnan(x)
             x0 = np.where(m, x, 0.0)
             mf = m.astype(np.float64)
             if target is None:
-                bn, bs, bq = mf.T @ mf, x0.T @ mf, x0.T @ x0
+                bn, bsa, bq = mf.T @ mf, x0.T @ mf, x0.T @ x0
+                bsb = bsa.T
             else:
                 mt, xt = mf[:, target], x0[:, target]
-                bn = mf.T @ mt
-                bs = np.concatenate([x0.T @ mt, mf.T @ xt])
-                bq = x0.T @ xt
+                bn, bsa, bsb, bq = mf.T @ mt, x0.T @ mt, mf.T @ xt, x0.T @ xt
             if nn is None:
-                nn, sa, q = bn, bs, bq
+                nn, sa, sb, q = bn, bsa, bsb, bq
             else:
-                nn, sa, q = nn + bn, sa + bs, q + bq
-        if nn is not None:
-            vec = np.concatenate([nn.ravel(), sa.ravel(), q.ravel()])
-            yield pd.DataFrame({"slot": [0], "stats": [vec]})
+                nn, sa, sb, q = nn + bn, sa + bsa, sb + bsb, q + bq
+        if nn is None:
+            return
+        with np.errstate(invalid="ignore", divide="ignore"):
+            safe = np.where(nn > 0, nn, 1.0)
+            u = sa / safe
+            v = sb / safe
+            c = q - sa * sb / safe
+        if target is None:
+            su, sv = shift[:, None], shift[None, :]
+        else:
+            su, sv = shift, shift[target]
+        u = np.where(nn > 0, u + su, 0.0)
+        v = np.where(nn > 0, v + sv, 0.0)
+        c = np.where(nn > 0, c, 0.0)
+        vec = np.concatenate([nn.ravel(), u.ravel(), v.ravel(), c.ravel()])
+        yield pd.DataFrame({"slot": [0], "stats": [vec]})
+
+    return run
+
+
+def _pair_recentre(size: int, big_u: np.ndarray, big_v: np.ndarray):
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            st = np.stack(pdf["stats"].to_numpy())
+            n, u, v, c = (st[:, i * size : (i + 1) * size] for i in range(4))
+            part = (c + n * (u - big_u) * (v - big_v)).sum(axis=0)
+            acc = part if acc is None else acc + part
+        if acc is not None:
+            yield pd.DataFrame({"slot": [0], "stats": [acc]})
+
+    return run
+
+
+def _pair_means(size: int):
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            st = np.stack(pdf["stats"].to_numpy())
+            n, u, v = (st[:, i * size : (i + 1) * size] for i in range(3))
+            part = np.concatenate([n.sum(axis=0), (n * u).sum(axis=0), (n * v).sum(axis=0)])
+            acc = part if acc is None else acc + part
+        if acc is not None:
+            yield pd.DataFrame({"slot": [0], "stats": [acc]})
 
     return run
 
@@ -273,42 +320,39 @@ def pairwise_moments(
     df: DataFrame,
     cols: list[str | Column],
     target: int | None = None,
-    shift: np.ndarray | None = None,
 ) -> PairwiseMoments:
     """Sample covariances over the rows where both values are present.
 
     Null and NaN are missing. With ``target`` (an index into ``cols``) only
     each column's covariance with that one column is computed, an O(p) pass
-    instead of O(p^2); the result then holds vectors of length p.
+    instead of O(p^2); the result then holds vectors of length p. One scan:
+    each task keeps pair counts, pair means and co-moments, written once and
+    merged exactly in two small passes over those per-task rows.
     """
     p = len(cols)
     _check_width(p)
-    if shift is None:
-        shift = column_means(df, list(cols))
-    shift = np.asarray(shift, dtype=np.float64)
+    size = p * p if target is None else p
     values = [nan_to_null(c).alias(f"x{i}") for i, c in enumerate(cols)]
-    parts = df.select(*values).mapInPandas(
-        _pairwise_partials(p, shift, target), "slot int, stats array<double>"
-    )
-    vec = _reduce(parts).get(0)
+    parts = df.select(*values).mapInPandas(_pairwise_partials(p, target), "slot int, stats array<double>")
+    parts = materialize(parts, "pair-partials")
+    n_parts = parts.rdd.getNumPartitions()
+    folded = parts.coalesce(max(1, -(-n_parts // FOLD)))
+    first = _reduce(folded.mapInPandas(_pair_means(size), "slot int, stats array<double>")).get(0)
+    if first is None:
+        first = np.zeros(3 * size)
+    n = first[:size]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        big_u = np.where(n > 0, first[size : 2 * size] / n, 0.0)
+        big_v = np.where(n > 0, first[2 * size :] / n, 0.0)
+    second = _reduce(folded.mapInPandas(_pair_recentre(size, big_u, big_v), "slot int, stats array<double>")).get(0)
+    if second is None:
+        second = np.zeros(size)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        c = second / (n - 1)
     if target is None:
-        size = p * p
-        if vec is None:
-            vec = np.zeros(3 * size)
-        n = vec[:size].reshape(p, p)
-        s = vec[size : 2 * size].reshape(p, p)
-        q = vec[2 * size :].reshape(p, p)
-        # s[a, b] sums column a over rows where a and b are both present.
-        with np.errstate(invalid="ignore", divide="ignore"):
-            c = (q - s * s.T / n) / (n - 1)
+        n = n.reshape(p, p)
+        c = c.reshape(p, p)
         c = (c + c.T) / 2
-    else:
-        if vec is None:
-            vec = np.zeros(4 * p)
-        n = vec[:p]
-        sx, sy, q = vec[p : 2 * p], vec[2 * p : 3 * p], vec[3 * p :]
-        with np.errstate(invalid="ignore", divide="ignore"):
-            c = (q - sx * sy / n) / (n - 1)
     n = np.rint(n).astype(np.int64)
     c = np.where(n >= 2, c, np.nan)
     return PairwiseMoments(n, c)

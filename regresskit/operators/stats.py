@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regresskit.functions.columns import col, nan_to_null
-from regresskit.operators.moments import column_means, pairwise_moments
+from regresskit.operators.moments import pairwise_moments
 from regresskit.operators.quantiles import column_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -118,15 +118,14 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
-def covariance_matrix(df: DataFrame, cols: list[str], shift_source: DataFrame | None = None) -> DataFrame:
+def covariance_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Sample covariance of every ordered pair of columns over pairwise-complete rows.
 
-    ``shift_source`` (for example the same table before de-duplication) is
-    scanned for column means that centre the sums; any nearby values serve.
+    One scan of ``df``: per-task pair counts, means and co-moments merge
+    exactly, so no centring pass is needed.
     """
     spark = df.sparkSession
-    shift = column_means(shift_source if shift_source is not None else df, cols)
-    pm = pairwise_moments(df, cols, shift=shift)
+    pm = pairwise_moments(df, cols)
     rows = []
     for a, ca in enumerate(cols):
         for b, cb in enumerate(cols):
@@ -136,13 +135,12 @@ def covariance_matrix(df: DataFrame, cols: list[str], shift_source: DataFrame |
     return spark.createDataFrame(rows, schema)
 
 
-def label_covariance(df: DataFrame, cols: list[str], label: str, shift_source: DataFrame | None = None) -> DataFrame:
+def label_covariance(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     """Each column's sample covariance with ``label`` (O(p) work per row)."""
     spark = df.sparkSession
     names = list(cols) if label in cols else list(cols) + [label]
     t = names.index(label)
-    shift = column_means(shift_source if shift_source is not None else df, names)
-    pm = pairwise_moments(df, names, target=t, shift=shift)
+    pm = pairwise_moments(df, names, target=t)
     rows = [
         (c, int(pm.n[i]), None if np.isnan(pm.cov[i]) else float(pm.cov[i]))
         for i, c in enumerate(names)

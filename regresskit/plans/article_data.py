@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from regresskit.operators.prepare import LABEL, feature_columns, model_input, numeric_columns
@@ -19,7 +18,6 @@ class ModelData:
     data: DataFrame
     features: list[str]
     label: str
-    shift: np.ndarray | None = None
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,6 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,13 +63,12 @@ def split_stats(
     label: str,
     seeds,
     key: str,
-    shift: np.ndarray | None = None,
     train_fraction: float = 0.7,
 ) -> dict[int, SplitStats]:
     """Both sides' statistics for every seed, from one pass over ``data``."""
     seeds = list(seeds)
     splits = [is_train(s, key, train_fraction) for s in seeds]
-    moments = block_moments(data, list(features) + [label], splits, shift)
+    moments = block_moments(data, list(features) + [label], splits)
     return {s: SplitStats(s, moments[2 * j], moments[2 * j + 1]) for j, s in enumerate(seeds)}
 
 
@@ -113,11 +111,10 @@ def holdout_trial(
     variant: str = "raw",
     k: int | None = 3,
     key: str = "record_id",
-    shift: np.ndarray | None = None,
 ) -> TrialResult:
     """One seeded trial: split, fit ``variant`` on the training side, score both sides."""
     t0 = time.perf_counter()
-    stats = split_stats(data, features, label, [seed], key, shift)[seed]
+    stats = split_stats(data, features, label, [seed], key)[seed]
     return _trial(stats, len(features), variant, k, (time.perf_counter() - t0) * 1000.0)
 
 
@@ -129,7 +126,6 @@ def repeated_holdout(
     variant: str = "raw",
     k: int | None = 3,
     key: str = "record_id",
-    shift: np.ndarray | None = None,
     on_trial=None,
     shared_pass: bool = True,
 ) -> list[TrialResult]:
@@ -147,7 +143,7 @@ def repeated_holdout(
     out = []
     if shared_pass:
         t0 = time.perf_counter()
-        stats = split_stats(data, features, label, seeds, key, shift)
+        stats = split_stats(data, features, label, seeds, key)
         share = (time.perf_counter() - t0) * 1000.0 / max(len(seeds), 1)
         for s in seeds:
             r = _trial(stats[s], len(features), variant, k, share)
@@ -156,7 +152,7 @@ def repeated_holdout(
             out.append(r)
         return out
     for s in seeds:
-        r = holdout_trial(data, features, label, s, variant, k, key, shift)
+        r = holdout_trial(data, features, label, s, variant, k, key)
         if on_trial is not None:
             on_trial(r)
         out.append(r)
@@ -170,7 +166,6 @@ def compare_variants(
     variants=(("raw", None), ("scaled", None), ("pca", 3)),
     seeds=DEFAULT_SEEDS,
     key: str = "record_id",
-    shift: np.ndarray | None = None,
 ) -> list[TrialResult]:
     """Every variant on the same seeded splits, from one scan of ``data``.
 
@@ -180,7 +175,7 @@ def compare_variants(
     """
     seeds = list(seeds)
     t0 = time.perf_counter()
-    stats = split_stats(data, features, label, seeds, key, shift)
+    stats = split_stats(data, features, label, seeds, key)
     share = (time.perf_counter() - t0) * 1000.0 / max(len(seeds) * len(variants), 1)
     return [_trial(stats[s], len(features), v, k, share) for v, k in variants for s in seeds]
 

@@ -40,13 +40,13 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete sample covariance of every ordered pair of numeric columns."""
     src, records, cols = _records(spark, data_dir)
-    return stats.covariance_matrix(records.select(*cols), cols, shift_source=src.select(*cols))
+    return stats.covariance_matrix(records.select(*cols), cols)
 
 
 def label_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column's covariance with shares, shares itself included."""
     src, records, cols = _records(spark, data_dir)
-    return stats.label_covariance(records.select(*cols), cols, prep.SHARES, shift_source=src.select(*cols))
+    return stats.label_covariance(records.select(*cols), cols, prep.SHARES)
 
 
 def abs_label_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +104,7 @@ def eda_report(src: DataFrame) -> DataFrame:
         "column",
         F.inline(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in names])),
     ).select(F.lit("profile").alias("section"), F.col("column").alias("column_a"), F.lit(None).cast("string").alias("column_b"), "statistic", "value")
-    shift_src = src.select(*cols)
-    cov = stats.covariance_matrix(records, cols, shift_source=shift_src)
+    cov = stats.covariance_matrix(records, cols)
     cov_rows = cov.select(F.lit("covariance").alias("section"), "column_a", "column_b", F.lit("cov").alias("statistic"), F.col("cov").alias("value"))
     label_cov = cov.where(F.col("column_b") == prep.SHARES).select(F.col("column_a").alias("column"), "cov")
     best = stats.min_abs_covariance(stats.abs_covariance(label_cov))

@@ -55,7 +55,7 @@ TRIAL_ROW_K = "seed int, k int, n_train bigint, n_test bigint, train_rmse double
 
 def _trial(spark: SparkSession, data_dir: str, variant: str, seed: int, k: int | None):
     md = model_data(spark, data_dir)
-    return ex.holdout_trial(md.data, md.features, md.label, seed, variant, k, RECORD, md.shift)
+    return ex.holdout_trial(md.data, md.features, md.label, seed, variant, k, RECORD)
 
 
 def holdout_trial(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -82,13 +82,13 @@ def _write_trials(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def repeated_holdout(spark: SparkSession, data_dir: str, seeds=SEEDS) -> DataFrame:
     """Raw trials for seeds 0 to 9 from one scan of the clean records; the trial table is written."""
     md = model_data(spark, data_dir)
-    results = ex.repeated_holdout(md.data, md.features, md.label, seeds, "raw", None, RECORD, md.shift)
+    results = ex.repeated_holdout(md.data, md.features, md.label, seeds, "raw", None, RECORD)
     df = _single_row(spark, _trial_rows(results), TRIAL_ROW)
     return _write_trials(spark, df, "repeated-holdout")
 
 
 def _train_stats(md: ModelData, seed: int):
-    return ex.split_stats(md.data, md.features, md.label, [seed], RECORD, md.shift)[seed]
+    return ex.split_stats(md.data, md.features, md.label, [seed], RECORD)[seed]
 
 
 def standardize_stats(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -278,7 +278,7 @@ def fit_linear_max_iter_20(spark: SparkSession, data_dir: str, seed: int = 0) ->
     train_rmse = float(model.summary.rootMeanSquaredError)
     ev = RegressionEvaluator(metricName="rmse", labelCol=prep.LABEL, predictionCol="prediction")
     test_rmse = float(ev.evaluate(model.transform(test)))
-    exact = ex.holdout_trial(md.data, md.features, md.label, seed, "raw", None, RECORD, md.shift)
+    exact = ex.holdout_trial(md.data, md.features, md.label, seed, "raw", None, RECORD)
     rows = [(seed, exact.n_train, exact.n_test, train_rmse, test_rmse, int(model.summary.totalIterations), exact.train_rmse, exact.test_rmse)]
     return spark.createDataFrame(
         rows,
@@ -315,7 +315,7 @@ STANDARD_VARIANTS = (("raw", None), ("scaled", None), ("pca", 3))
 def compare_variants(spark: SparkSession, data_dir: str, seeds=SEEDS) -> DataFrame:
     """Trials of raw, scaled and pca (k = 3) on the same seeded splits, from one scan."""
     md = model_data(spark, data_dir)
-    results = ex.compare_variants(md.data, md.features, md.label, STANDARD_VARIANTS, seeds, RECORD, md.shift)
+    results = ex.compare_variants(md.data, md.features, md.label, STANDARD_VARIANTS, seeds, RECORD)
     return ex.trials_frame(spark, results)
 
 

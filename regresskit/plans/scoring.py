@@ -29,7 +29,7 @@ FRESH_KEY = "fresh_id"
 def fit_all(spark: SparkSession, data_dir: str) -> tuple[LinearFit, list[str]]:
     """Least squares of nl_shares on F over every valid record (no split)."""
     md = model_data(spark, data_dir)
-    m = block_moments(md.data, md.features + [md.label], shift=md.shift)[0]
+    m = block_moments(md.data, md.features + [md.label])[0]
     fit = linalg.least_squares(m, list(range(len(md.features))), len(md.features))
     return fit, md.features
 
@@ -135,7 +135,7 @@ def resume_holdout(
         md = model_data(spark, data_dir, materialize_input=True)
         count = 0
         for s in todo:
-            r = ex.holdout_trial(md.data, md.features, md.label, s, variant, k, prep.RECORD_KEY, md.shift)
+            r = ex.holdout_trial(md.data, md.features, md.label, s, variant, k, prep.RECORD_KEY)
             folder = f"{results_root}/trial-{variant}-{s}-{uuid.uuid4().hex}"
             ex.trials_frame(spark, [r]).coalesce(1).write.mode("errorifexists").parquet(folder)
             count += 1

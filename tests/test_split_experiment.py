@@ -99,7 +99,7 @@ def test_empty_side_is_a_clear_error(spark, docs):
 
 def test_article_trial_matches_numpy_on_collected_rows(spark, sf0001):
     md = model_data(spark, sf0001)
-    r = ex.holdout_trial(md.data, md.features, md.label, 1, "raw", None, "record_id", md.shift)
+    r = ex.holdout_trial(md.data, md.features, md.label, 1, "raw", None, "record_id")
     pdf = md.data.withColumn("u", split_u(1, "record_id")).toPandas()
     train, test = pdf[pdf.u < 0.7], pdf[pdf.u >= 0.7]
     a = np.column_stack([np.ones(len(train)), train[md.features].to_numpy()])
@@ -108,7 +108,7 @@ def test_article_trial_matches_numpy_on_collected_rows(spark, sf0001):
     assert r.test_rmse == pytest.approx(np.sqrt(np.mean((test[md.label].to_numpy() - pred) ** 2)), rel=1e-6)
     fitted = a @ coef
     assert r.train_rmse == pytest.approx(np.sqrt(np.mean((train[md.label].to_numpy() - fitted) ** 2)), rel=1e-6)
-    comp = ex.compare_variants(md.data, md.features, md.label, seeds=[1], shift=md.shift)
+    comp = ex.compare_variants(md.data, md.features, md.label, seeds=[1])
     by = {t.variant: t for t in comp}
     assert by["scaled"].test_rmse == pytest.approx(by["raw"].test_rmse, rel=1e-6)
     assert by["pca"].train_rmse >= by["raw"].train_rmse
