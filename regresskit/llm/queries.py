@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regresskit.llm import exact_dedup, mixture, secret_scan, token_counts
+from regresskit.llm import (
+    decontaminate,
+    exact_dedup,
+    jaccard_join,
+    mixture,
+    quality,
+    secret_scan,
+    token_counts,
+    toxicity,
+    warc,
+)
+from regresskit.session import scratch_path
 from regresskit.sources.tables import read_table
 
 
@@ -31,3 +42,31 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary_file: str | N
     """The number of tokens of every document; by default under the 50k byte-level vocabulary in TOKENIZER_DIR."""
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary_file)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones."""
+    return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents leak."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages as WARC records, by default in a new shared scratch folder, and read them back."""
+    folder = folder or scratch_path(spark, "archives")
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_records(index, folder).drop("url")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))

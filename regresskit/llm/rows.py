@@ -25,3 +25,18 @@ def keep_rows(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> Dat
     """The rows of ``docs`` whose id is in the one column of ``ids``; a null id matches a null id."""
     wanted = ids.toDF("_wanted")
     return docs.join(wanted, F.col(f"`{id_column}`").eqNullSafe(F.col("_wanted")), "left_semi")
+
+
+def labelled_sample(labels: DataFrame, label: str, rows: int, id_column: str = "doc_id") -> DataFrame:
+    """(_labelled, _label): at most ``rows`` ids of each class 0 and 1, none of them held out.
+
+    Takes the ids with the smallest hashes, so the sample does not depend on how the
+    table is stored. Null ids and other labels are left out, and an id counts once.
+    """
+    ids = labels.filter(F.col(f"`{id_column}`").isNotNull() & ~held_out(id_column)).select(
+        F.col(f"`{id_column}`").alias("_labelled"), F.col(f"`{label}`").cast("int").alias("_label")
+    )
+    classes = [
+        ids.filter(F.col("_label") == c).distinct().orderBy(F.xxhash64("_labelled"), "_labelled").limit(rows) for c in (0, 1)
+    ]
+    return classes[0].unionByName(classes[1]).dropDuplicates(["_labelled"])

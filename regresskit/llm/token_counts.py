@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regresskit.llm.pieces import PieceSums, lists_of_pieces
 from regresskit.llm.rows import text_of
 
 #: How byte-level BPE vocabularies cut texts into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pre-tokens looked at together, and counts remembered by a task.
-CHUNK = 200_000
-REMEMBERED = 500_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -50,10 +47,7 @@ class BytePairCounter:
         order = np.argsort(keys)
         self.keys, self.ranks, self.made = keys[order], order, made[order]
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.known: dict[str, int] = {}
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        self.pattern = regex.compile(PRE_TOKEN)
 
     def merge(self, words: list[bytes]) -> np.ndarray:
         """Number of symbols left of each word."""
@@ -83,31 +77,17 @@ class BytePairCounter:
             symbols, row = symbols[stays], row[stays]
         return out
 
-    def count_plain(self, text: str) -> int:
-        """Tokens of a text without special strings, a bounded number of pre-tokens at a time."""
-        if len(text) < 4 * CHUNK:
-            return self.add(regex.findall(PRE_TOKEN, text))
-        found, total = (m.group() for m in regex.finditer(PRE_TOKEN, text)), 0
-        while part := list(islice(found, CHUNK)):
-            total += self.add(part)
-        return total
-
-    def add(self, tokens: list[str]) -> int:
-        try:
-            return sum(map(self.known.__getitem__, tokens))
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            fresh = list(set(tokens) - self.known.keys())
-            self.known.update(zip(fresh, self.merge([t.encode() for t in fresh]).tolist(), strict=True))
-            return sum(map(self.known.__getitem__, tokens))
-
-    def count(self, text: str) -> int:
-        """Tokens of a text. A special string inside it is one token, as the library has it by default."""
+    def pre_tokens(self, text: str) -> Iterator[list[str]]:
+        """The pre-tokens of a text. A special string inside it is one token, as the library has it by default."""
         if not any(special in text for special in self.special):
-            return self.count_plain(text)
-        parts = regex.split("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))), text)
-        return len(parts) - 1 + sum(map(self.count_plain, parts))
+            yield from lists_of_pieces(self.pattern, text)
+            return
+        for part in regex.split("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")", text):
+            yield from [[part]] if part in self.special else lists_of_pieces(self.pattern, part)
+
+    def counts(self, tokens: list[str]) -> np.ndarray:
+        """Number of tokens of each pre-token or special string."""
+        return self.merge([b"." if t in self.special else t.encode() for t in tokens])
 
 
 def count_tokens(
@@ -123,8 +103,9 @@ def count_tokens(
         counter = docs.sparkSession.sparkContext.broadcast(BytePairCounter(file.read()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = PieceSums(counter.value.pre_tokens, counter.value.counts)
         for batch in batches:
-            n_tokens = [counter.value.count(text.as_py()) for text in batch.column("_text")]
+            n_tokens, _ = tokens(text.as_py() for text in batch.column("_text"))
             columns = [batch.column("doc_id"), batch.column("n_bytes"), pa.array(n_tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])
 
