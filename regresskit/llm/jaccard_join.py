@@ -30,9 +30,11 @@ from regresskit.session import materialize
 #: Words of a shingle, and the similarity of a link in percent.
 WORDS = 4
 PERCENT = 85
-#: Rank of frequent shingles. A shingle that this many sets of one batch hold is frequent.
+#: Shingles that a task sends on together.
+PART_SHINGLES = 600_000
+#: Rank of frequent shingles. A shingle that this many sets sent together hold is frequent.
 FREQUENT = 255
-BATCH_FREQUENT = 32
+PART_FREQUENT = 32
 #: Documents of one search block.
 BLOCK = 4_000
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -60,6 +62,21 @@ def needed(sizes, percent: int = PERCENT):
     return -(-percent * sizes // 100)
 
 
+def parts_of_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[dict[int, np.ndarray]]:
+    """Distinct sets by key, about PART_SHINGLES at a time."""
+    sets: dict[int, np.ndarray] = {}
+    held = 0
+    for batch in batches:
+        for text in batch.column("_text"):
+            if len(shingles := shingle_set(text.as_py(), words)):
+                sets[set_key(shingles)] = shingles
+                held += len(shingles)
+            if held >= PART_SHINGLES:
+                yield sets
+                sets, held = {}, 0
+    yield sets
+
+
 PAIRS = "bucket long, keys binary, shingles binary, ranks binary"
 
 
@@ -91,15 +108,14 @@ def shared_shingles(texts: DataFrame, words: int, percent: int, buckets: int) ->
     """(key, size, shingles) of the sets that share enough shingles to have a link, rarest shingles first."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {set_key(s): s for s in (shingle_set(t.as_py(), words) for t in batch.column("_text")) if len(s)}
+        for sets in parts_of_sets(batches, words):
             sizes = np.array([len(s) for s in sets.values()], dtype=np.int64)
             names = np.array(list(sets), dtype=np.int64)
             keys, shingles = np.repeat(names, sizes), np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
             _, first, where, times = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
-            frequent = times[where] >= BATCH_FREQUENT
+            frequent = times[where] >= PART_FREQUENT
             # Frequent ones skip the count; a single occurrence tells the others of their rank.
-            told = first[times >= BATCH_FREQUENT]
+            told = first[times >= PART_FREQUENT]
             counted = np.concatenate([np.flatnonzero(~frequent), told])
             ranks = np.concatenate([np.ones(np.sum(~frequent)), np.full(len(told), FREQUENT)])
             yield pair_rows((shingles[counted] % np.uint64(buckets)).astype(np.int64), keys[counted], shingles[counted], ranks)

@@ -46,7 +46,8 @@ def corpus(seed):
 def test_groups_equal_brute_force(make_docs, monkeypatch, small_blocks):
     if small_blocks:
         monkeypatch.setattr(jaccard_join, "BLOCK", 8)
-        monkeypatch.setattr(jaccard_join, "BATCH_FREQUENT", 3)
+        monkeypatch.setattr(jaccard_join, "PART_FREQUENT", 3)
+        monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 2_000)
     rows = corpus(small_blocks)
     docs = make_docs(rows).repartition(5)
     got = expected(rows)
