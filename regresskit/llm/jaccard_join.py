@@ -30,6 +30,8 @@ from regresskit.session import materialize
 #: Words of a shingle, and the similarity of a link in percent.
 WORDS = 4
 PERCENT = 85
+#: Tasks that count shingles, for each shuffle partition of the session; they sort in Python's memory.
+TASKS = 4
 #: Shingles that a task sends on together.
 PART_SHINGLES = 600_000
 #: Rank of frequent shingles. A shingle that this many sets sent together hold is frequent.
@@ -94,14 +96,17 @@ def pair_rows(buckets: np.ndarray, keys: np.ndarray, shingles: np.ndarray, ranks
     )
 
 
-def unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The keys, shingles and ranks of packed rows."""
     parts: tuple[list, list, list] = ([], [], [])
     for batch in batches:
-        for name, kind, into in zip(("keys", "shingles", "ranks"), (np.int64, np.uint64, np.uint8), parts, strict=True):
-            into.extend(np.frombuffer(x.as_py(), kind) for x in batch.column(name))
-    kinds = (np.int64, np.uint64, np.uint8)
-    keys, shingles, ranks = (np.concatenate([*p, np.zeros(0, k)]) for p, k in zip(parts, kinds, strict=True))
-    return keys, shingles, ranks
+        for name, into in zip(("keys", "shingles", "ranks"), parts, strict=True):
+            into.append(b"".join(batch.column(name).to_pylist()))
+    joined = []
+    for part, kind in zip(parts, (np.int64, np.uint64, np.uint8), strict=True):
+        joined.append(np.frombuffer(b"".join(part), kind))
+        part.clear()
+    return joined
 
 
 def shared_shingles(texts: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
@@ -129,12 +134,16 @@ def shared_shingles(texts: DataFrame, words: int, percent: int, buckets: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ranks of shared shingles, sent on to their sets; rows that are sent already pass."""
-        waiting = []
-        for batch in batches:
-            known = batch.column("bucket").to_numpy() < 0
-            yield batch.filter(pa.array(known))
-            waiting.append(batch.filter(pa.array(~known)))
-        keys, shingles, ranks = unpacked(waiting)
+        passed = []
+
+        def waiting() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                known = batch.column("bucket").to_numpy() < 0
+                passed.append(batch.filter(pa.array(known)))
+                yield batch.filter(pa.array(~known))
+
+        keys, shingles, ranks = unpacked(waiting())
+        yield from passed
         order = np.lexsort((keys, shingles))
         keys, shingles, ranks = keys[order], shingles[order], ranks[order]
         starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])) if len(shingles) else np.zeros(0, int)
@@ -288,7 +297,7 @@ def similar_groups(
     texts = docs.select(F.col(f"`{id_column}`").alias("doc_id"), text_of(text_column).alias("_text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sized = materialize(texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, _key long"), "shingle-counts")
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    buckets = TASKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = shared_shingles(texts.select("_text"), words, percent, buckets)
     roots = connected_components(find_links(search_groups(sets, percent), percent))
     # One row for each set that occurs, so that copies meet as a number, not as rows.
