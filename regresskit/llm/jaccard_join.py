@@ -31,7 +31,7 @@ from regresskit.session import materialize
 WORDS = 4
 PERCENT = 85
 #: Tasks that count shingles, for each shuffle partition of the session; they sort in Python's memory.
-TASKS = 4
+TASKS = 3
 #: Shingles that a task sends on together.
 PART_SHINGLES = 600_000
 #: Rank of frequent shingles. A shingle that this many sets sent together hold is frequent.
@@ -109,8 +109,9 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return joined
 
 
-def shared_shingles(texts: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+def shared_shingles(texts: DataFrame, words: int, percent: int, partitions: int) -> DataFrame:
     """(key, size, shingles) of the sets that share enough shingles to have a link, rarest shingles first."""
+    buckets = TASKS * partitions
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in parts_of_sets(batches, words):
@@ -126,7 +127,7 @@ def shared_shingles(texts: DataFrame, words: int, percent: int, buckets: int) ->
             yield pair_rows((shingles[counted] % np.uint64(buckets)).astype(np.int64), keys[counted], shingles[counted], ranks)
             # Sets also carry their size, under rank 0.
             yield pair_rows(
-                -1 - np.concatenate([keys[frequent], names]) % buckets,
+                -1 - np.concatenate([keys[frequent], names]) % partitions,
                 np.concatenate([keys[frequent], names]),
                 np.concatenate([shingles[frequent], sizes.astype(np.uint64)]),
                 np.concatenate([np.full(frequent.sum(), FREQUENT), np.zeros(len(names))]),
@@ -154,7 +155,7 @@ def shared_shingles(texts: DataFrame, words: int, percent: int, buckets: int) ->
         top = np.maximum.reduceat(ranks, starts) if len(starts) else np.zeros(0, int)
         rank = np.repeat(np.where(top == FREQUENT, FREQUENT, np.minimum(held, FREQUENT)), lengths)
         goes = new & (rank > 1)
-        yield pair_rows(-1 - keys[goes] % buckets, keys[goes], shingles[goes], rank[goes])
+        yield pair_rows(-1 - keys[goes] % partitions, keys[goes], shingles[goes], rank[goes])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, shingles, ranks = unpacked(batches)
@@ -172,7 +173,7 @@ def shared_shingles(texts: DataFrame, words: int, percent: int, buckets: int) ->
             yield pa.RecordBatch.from_arrays(columns, ["key", "size", "shingles"])
 
     spread_out = texts.mapInArrow(spread, PAIRS).repartition(buckets, "bucket")
-    counted = spread_out.mapInArrow(count, PAIRS).repartition(buckets, "bucket")
+    counted = spread_out.mapInArrow(count, PAIRS).repartition(partitions, "bucket")
     return materialize(counted.mapInArrow(gather, "key long, size long, shingles binary"), "shingle-sets")
 
 
@@ -297,8 +298,8 @@ def similar_groups(
     texts = docs.select(F.col(f"`{id_column}`").alias("doc_id"), text_of(text_column).alias("_text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sized = materialize(texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, _key long"), "shingle-counts")
-    buckets = TASKS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = shared_shingles(texts.select("_text"), words, percent, buckets)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = shared_shingles(texts.select("_text"), words, percent, partitions)
     roots = connected_components(find_links(search_groups(sets, percent), percent))
     # One row for each set that occurs, so that copies meet as a number, not as rows.
     smallest = sized.filter("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("_least"))

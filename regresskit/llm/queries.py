@@ -13,6 +13,7 @@ from regresskit.llm import (
     jaccard_join,
     mixture,
     quality,
+    repeats,
     secret_scan,
     token_counts,
     toxicity,
@@ -70,3 +71,8 @@ def page_archives(spark: SparkSession, data_dir: str, folder: str | None = None)
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages that occur elsewhere are removed."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
