@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 from regresskit.functions.columns import col, nan_to_null
 from regresskit.session import materialize
 
-# Width limit for the driver-side matrices: p x p doubles per group.
-MAX_COLUMNS = 4096
 # Per-task partial rows merged by one task when combining: a tree level that
 # keeps the final shuffle at tasks / FOLD rows per group.
 FOLD = 64
@@ -58,11 +56,6 @@ class Moments:
         return self.comoment / (self.n - 1)
 
 
-def _check_width(p: int) -> None:
-    if p > MAX_COLUMNS:
-        raise ValueError(f"{p} columns exceed the supported width of {MAX_COLUMNS}")
-
-
 def _reduce(parts: DataFrame) -> dict[int, np.ndarray]:
     """Add partial stat vectors position by position, in Spark, and collect."""
     summed = (
@@ -207,7 +200,6 @@ def block_moments(
     exactly, so the data is scanned once and no centring pass is needed.
     """
     p = len(cols)
-    _check_width(p)
     splits = splits or []
     values = [col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]
     members = [s.cast("tinyint").alias(f"m{j}") for j, s in enumerate(splits)]
@@ -330,7 +322,6 @@ def pairwise_moments(
     merged exactly in two small passes over those per-task rows.
     """
     p = len(cols)
-    _check_width(p)
     size = p * p if target is None else p
     values = [nan_to_null(c).alias(f"x{i}") for i, c in enumerate(cols)]
     parts = df.select(*values).mapInPandas(_pairwise_partials(p, target), "slot int, stats array<double>")

@@ -1,352 +1,109 @@
-"""Exact quantiles without gathering a group's values in one task.
+"""Exact quantiles of many columns, found digit by digit.
 
-``percentile`` keeps every distinct value of a group in one task's memory,
-which does not survive a large, high-cardinality column. Here the exact order
-statistics are found in two distributed passes:
+Doubles are mapped to integers that sort the same way. Each pass counts, within the
+range that still holds a wanted rank, how many values have each next digit, and keeps
+the digit that the rank falls on. A range is done when all of its values are equal,
+after seven passes of ten bits at most. Tasks only ever send counts, so no task or
+driver gathers values, however many there are or however they cluster.
 
-1. ``percentile_approx`` (a mergeable sketch) brackets each target rank
-   between two values ``a <= b`` a small rank distance apart;
-2. one aggregation counts the values below ``a`` and the distinct values
-   inside ``[a, b]`` with their multiplicities; the window inside the bracket
-   is small, so ranking it is cheap.
-
-The bracket is verified (the values below ``a`` must not reach the target
-rank and the values up to ``b`` must pass it); a failed bracket is widened and
-the pass repeated for the failing targets only, so the answer is always exact.
-The quantile at fraction p is linear interpolation at 0-based position
-p * (n - 1) of the sorted non-missing values.
+The quantile at fraction p interpolates linearly at 0-based position p * (n - 1) of
+the sorted non-missing values.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regresskit.functions.columns import is_missing
-from regresskit.session import materialize
-
-DEFAULT_ACCURACY = 10000
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]) if keys else F.lit(True)
-    out = left.join(r, cond, how)
-    return out.drop(*[f"_r_{k}" for k in keys])
-
-
-def exact_quantiles(
-    long_df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group of ``keys``.
-
-    Returns ``keys..., prob, quantile`` for every group with at least one
-    non-missing value (null and NaN are missing).
-    """
-    data = long_df.where(~is_missing(value)).select(*keys, F.col(value).cast("double").alias("_v"))
-    delta = 3.0 / accuracy
-    fracs = []
-    for p in probs:
-        fracs += [max(0.0, p - delta), min(1.0, p + delta)]
-    stats = data.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", fracs, accuracy).alias("_approx"),
-    )
-    per_prob = [
-        F.struct(
-            F.lit(float(p)).alias("prob"),
-            F.col("_approx")[2 * i].alias("_a"),
-            F.col("_approx")[2 * i + 1].alias("_b"),
-        )
-        for i, p in enumerate(probs)
-    ]
-    targets = stats.select(*keys, "_n", F.explode(F.array(*per_prob)).alias("_t")).select(
-        *keys, "_n", "_t.prob", "_t._a", "_t._b"
-    )
-    pos = F.col("prob") * (F.col("_n") - 1)
-    targets = targets.withColumn("_lo", F.floor(pos).cast("long")).withColumn(
-        "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)
-    )
-    targets = materialize(targets, "quantile-targets")
-
-    results = []
-    pending = targets
-    for attempt in range(4):
-        if attempt == 3:
-            pending = pending.withColumn("_a", F.lit(float("-inf"))).withColumn("_b", F.lit(float("inf")))
-        found = materialize(_select_in_brackets(data, pending, keys), "quantile-picks")
-        results.append(found.where("_ok"))
-        bad = found.where(~F.col("_ok")).select(*keys, "prob")
-        if bad.isEmpty():
-            break
-        # Widen: lower bound to the minimum side, upper bound to the maximum side.
-        pending = _null_safe_join(pending, bad, keys + ["prob"], "left_semi")
-        if attempt == 0:
-            pending = pending.withColumn("_a", F.lit(float("-inf")))
-        elif attempt == 1:
-            pending = pending.withColumn("_b", F.lit(float("inf")))
-    out = reduce(DataFrame.unionByName, results)
-    q = F.col("_vlo") + (F.col("prob") * (F.col("_n") - 1) - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    return out.select(*keys, "prob", q.alias("quantile"))
-
-
-def _select_in_brackets(data: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    joined = _null_safe_join(data, targets, keys)
-    below = F.col("_v") < F.col("_a")
-    vkey = F.when(~below, F.col("_v"))
-    counts = (
-        joined.where(F.col("_v") <= F.col("_b"))
-        .groupBy(*keys, "prob", "_n", "_lo", "_hi", vkey.alias("_vk"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    group = keys + ["prob"]
-    under = counts.where(F.col("_vk").isNull()).groupBy(*group).agg(F.sum("_c").alias("_below"))
-    inside = counts.where(F.col("_vk").isNotNull())
-    base = targets.select(*keys, "prob", "_n", "_lo", "_hi")
-    inside = _null_safe_join(inside.drop("_n", "_lo", "_hi"), base, group)
-    inside = _null_safe_join(inside, under, group, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
-    w = Window.partitionBy(*[F.col(k) for k in group]).orderBy("_vk").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-    picked = ranked.groupBy(*group, "_n", "_lo", "_hi", "_below").agg(
-        F.min(F.when(F.col("_cum") > F.col("_lo"), F.col("_vk"))).alias("_vlo"),
-        F.min(F.when(F.col("_cum") > F.col("_hi"), F.col("_vk"))).alias("_vhi"),
-        F.max("_cum").alias("_top"),
-    )
-    ok = (F.col("_below") <= F.col("_lo")) & (F.col("_top") > F.col("_hi"))
-    found = picked.withColumn("_ok", ok).drop("_below", "_top")
-    # Targets whose bracket holds no value at all come back as failures.
-    missing = _null_safe_join(base, found.select(*group), group, "left_anti").select(
-        *group, "_n", "_lo", "_hi", F.lit(None).cast("double").alias("_vlo"),
-        F.lit(None).cast("double").alias("_vhi"), F.lit(False).alias("_ok"),
-    )
-    return found.unionByName(missing)
+from regresskit.functions.columns import nan_to_null
 
+BITS = 10
+TOP = np.uint64(1 << 63)
 
-# Largest number of rows inside one bracket whose values are gathered and
-# ranked; wider brackets are narrowed by a histogram pass first.
-MAX_WINDOW = 1_000_000
-# Bins of each narrowing histogram.
-BINS = 1024
-# Columns per aggregation in the wide form.
-CHUNK = 100
 
+def sortable(values: np.ndarray) -> np.ndarray:
+    """Unsigned integers in the order of the doubles; -0.0 counts as 0.0."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits & TOP, ~bits, bits | TOP)
 
-def _chunks(items, size):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
 
+def as_double(key: int) -> float:
+    bits = key & ~(1 << 63) if key >> 63 else ~key & (1 << 64) - 1
+    return float(np.array([bits], dtype=np.uint64).view(np.float64)[0])
 
-def column_quantiles(
-    df: DataFrame,
-    cols: list[str],
-    probs: list[float],
-    accuracy: int = 1000,
-    counts: dict[str, int] | None = None,
-    bounds: dict[str, tuple[float, float]] | None = None,
-) -> dict[str, dict[float, float | None]]:
-    """Exact interpolated quantiles of each column of a wide table (NaN and null skipped).
 
-    The bracket-and-verify method on the wide table, with NumPy doing the
-    per-row work inside tasks:
+def _digit_counts(ranges: list[tuple[int, int]], above: int, shift: int):
+    """For mapInPandas: counts of the next digit, and the extremes, of each (column, leading digits).
 
-    1. one ``percentile_approx`` per column brackets each target rank;
-    2. a counting pass gives, per target, the exact number of values below
-       the bracket and a histogram of the values inside it; the driver
-       checks the bracket and narrows it to the bins holding the target
-       ranks, repeating until few rows remain inside;
-    3. a last pass gathers the distinct values inside each bracket with their
-       counts, which Spark sums and the driver ranks.
-
-    Only per-task partial counts and the small final windows are shuffled.
-    ``counts`` and ``bounds`` (min, max) per column, when known, save a pass.
+    The digit is made of the bits from ``shift`` up to ``above``.
     """
-    from regresskit.functions.columns import nan_to_null
-
-    vals = {c: nan_to_null(c) for c in cols}
-    if counts is None or bounds is None:
-        counts, bounds = {}, {}
-        for chunk in _chunks(cols, CHUNK):
-            exprs = []
-            for i, c in enumerate(chunk):
-                exprs += [F.count(vals[c]).alias(f"n{i}"), F.min(vals[c]).alias(f"a{i}"), F.max(vals[c]).alias(f"b{i}")]
-            row = df.agg(*exprs).first()
-            for i, c in enumerate(chunk):
-                counts[c] = int(row[f"n{i}"])
-                bounds[c] = (row[f"a{i}"], row[f"b{i}"])
-    targets = []
-    for c in cols:
-        n = counts[c]
-        if n == 0:
-            continue
-        for p in probs:
-            lo = math.floor(p * (n - 1))
-            targets.append({"col": c, "p": p, "n": n, "lo": lo, "hi": min(lo + 1, n - 1)})
-    delta = 3.0 / accuracy
-    fr = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    for chunk in _chunks(sorted({t["col"] for t in targets}, key=cols.index), CHUNK):
-        row = df.agg(*[F.percentile_approx(vals[c], fr, accuracy).alias(f"q{i}") for i, c in enumerate(chunk)]).first()
-        for i, c in enumerate(chunk):
-            qs = dict(zip(fr, row[f"q{i}"]))
-            for t in targets:
-                if t["col"] == c:
-                    t["a"] = float(qs[min(1.0, max(0.0, t["p"] - delta))])
-                    t["b"] = float(qs[min(1.0, max(0.0, t["p"] + delta))])
-    result: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in cols}
-    pending = targets
-    for _ in range(64):
-        if not pending:
-            break
-        _histogram_pass(df, vals, pending)
-        gather, again = [], []
-        for t in pending:
-            if t["below"] > t["lo"]:
-                t["a"] = float(bounds[t["col"]][0])
-                again.append(t)
-            elif t["below"] + t["inside"] < t["hi"] + 1:
-                t["b"] = float(bounds[t["col"]][1])
-                again.append(t)
-            elif t["a"] == t["b"]:
-                result[t["col"]][t["p"]] = t["a"]
-            elif t["inside"] <= MAX_WINDOW or t["inside"] == t.get("prev_inside") or not _narrow(t):
-                # Few rows, or a cluster that narrowing no longer splits (ties):
-                # the gather pass reduces each task's rows to distinct values.
-                gather.append(t)
-            else:
-                t["prev_inside"] = t["inside"]
-                again.append(t)
-        if gather:
-            _gather_pass(df, vals, gather, result)
-        pending = again
-    if pending:
-        raise RuntimeError("exact quantile brackets did not converge")
-    return result
+    width = above - shift
 
-
-def _block(pdf, idx):
-    return pdf.iloc[:, idx].to_numpy(dtype="float64", na_value=float("nan"))
-
-
-def _histogram_partials(layout, targets):
-    import numpy as np
-    import pandas as pd
-
-    def run(batches):
-        below = np.zeros(len(targets), dtype=np.int64)
-        hist = np.zeros((len(targets), BINS), dtype=np.int64)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((len(ranges), 1 << width), dtype=np.int64)
+        lows, highs = np.full(len(ranges), 2**64 - 1, np.uint64), np.zeros(len(ranges), np.uint64)
         for pdf in batches:
-            for i, t in enumerate(targets):
-                v = _block(pdf, layout[t["col"]])
-                v = v[~np.isnan(v)]
-                below[i] += int((v < t["a"]).sum())
-                inside = v[(v >= t["a"]) & (v <= t["b"])]
+            keys = {}
+            for i, (column, prefix) in enumerate(ranges):
+                if column not in keys:
+                    values = pdf.iloc[:, column].to_numpy(dtype="float64", na_value=np.nan)
+                    keys[column] = sortable(values[~np.isnan(values)])
+                inside = keys[column] if above == 64 else keys[column][keys[column] >> np.uint64(above) == np.uint64(prefix)]
                 if len(inside):
-                    if t["b"] > t["a"]:
-                        edges = np.linspace(t["a"], t["b"], BINS + 1)
-                        pos = np.clip(np.searchsorted(edges, inside, side="right") - 1, 0, BINS - 1)
-                        hist[i] += np.bincount(pos, minlength=BINS)
-                    else:
-                        hist[i, 0] += len(inside)
-        # Sparse output: one row per target for the count below the bracket
-        # (bin -1) and one per non-empty bin.
-        ts, bins = np.nonzero(hist)
-        yield pd.DataFrame(
-            {
-                "t": np.concatenate([np.arange(len(targets)), ts]).astype(np.int32),
-                "bin": np.concatenate([np.full(len(targets), -1), bins]).astype(np.int32),
-                "c": np.concatenate([below, hist[ts, bins]]).astype(np.int64),
-            }
-        )
+                    digits = inside >> np.uint64(shift) & np.uint64((1 << width) - 1)
+                    counts[i] += np.bincount(digits.astype(np.int64), minlength=1 << width)
+                    lows[i], highs[i] = min(lows[i], inside.min()), max(highs[i], inside.max())
+        at, digit = np.nonzero(counts)
+        signed = [(x ^ TOP).view(np.int64)[at] for x in (lows, highs)]
+        yield pd.DataFrame({"i": at, "digit": digit, "n": counts[at, digit], "low": signed[0], "high": signed[1]})
 
     return run
 
 
-def _histogram_pass(df, vals, targets):
-    needed = sorted({t["col"] for t in targets})
-    layout = {c: i for i, c in enumerate(needed)}
-    plain = [{"col": t["col"], "a": t["a"], "b": t["b"]} for t in targets]
-    parts = df.select(*[vals[c].alias(f"x{i}") for i, c in enumerate(needed)]).mapInPandas(
-        _histogram_partials(layout, plain), "t int, bin int, c long"
-    )
-    summed = parts.groupBy("t", "bin").agg(F.sum("c").alias("c"))
-    hist = {i: [0] * BINS for i in range(len(targets))}
-    below = {i: 0 for i in range(len(targets))}
-    for r in summed.collect():
-        if r["bin"] < 0:
-            below[r["t"]] = int(r["c"])
-        else:
-            hist[r["t"]][r["bin"]] = int(r["c"])
-    for i, t in enumerate(targets):
-        t["below"], t["hist"] = below[i], hist[i]
-        t["inside"] = sum(hist[i])
-
-
-def _narrow(t) -> bool:
-    """Shrink the bracket to the histogram bins holding both target ranks."""
-    if not t["b"] > t["a"]:
-        return False
-    edges = [t["a"] + (t["b"] - t["a"]) * k / BINS for k in range(BINS + 1)]
-    cum = t["below"]
-    first = last = None
-    before = t["below"]
-    for k, c in enumerate(t["hist"]):
-        if first is None and cum + c > t["lo"]:
-            first, before = k, cum
-        if cum + c > t["hi"]:
-            last = k
+def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict[float, float | None]]:
+    """``{column: {p: quantile}}``; None for a column without values. Null and NaN are missing."""
+    values = df.select(*[nan_to_null(c).alias(f"x{i}") for i, c in enumerate(cols)])
+    sizes: dict[int, int] = {}
+    # (column, rank among all): (leading digits, rank within their range)
+    open_ranks: dict[tuple[int, int], tuple[int, int]] = {(c, -1): (0, 0) for c in range(len(cols))}
+    found: dict[tuple[int, int], float] = {}
+    for above in range(64, 0, -BITS):
+        shift = max(above - BITS, 0)
+        ranges = sorted({(c, prefix) for (c, _), (prefix, _) in open_ranks.items()})
+        if not ranges:
             break
-        cum += c
-    if first is None or last is None or (first == 0 and last == BINS - 1):
-        return False
-    t["a"], t["b"] = edges[first], edges[last + 1]
-    t["below_hint"] = before
-    return True
-
-
-def _gather_partials(layout, targets):
-    import numpy as np
-    import pandas as pd
-
-    def run(batches):
-        acc = {i: [] for i in range(len(targets))}
-        for pdf in batches:
-            for i, t in enumerate(targets):
-                v = _block(pdf, layout[t["col"]])
-                v = v[(v >= t["a"]) & (v <= t["b"])]
-                if len(v):
-                    acc[i].append(v)
-        for i, chunks in acc.items():
-            if chunks:
-                u, c = np.unique(np.concatenate(chunks), return_counts=True)
-                yield pd.DataFrame({"t": np.full(len(u), i, dtype=np.int32), "v": u, "c": c.astype(np.int64)})
-
-    return run
-
-
-def _gather_pass(df, vals, targets, result):
-    needed = sorted({t["col"] for t in targets})
-    layout = {c: i for i, c in enumerate(needed)}
-    plain = [{"col": t["col"], "a": t["a"], "b": t["b"]} for t in targets]
-    parts = df.select(*[vals[c].alias(f"x{i}") for i, c in enumerate(needed)]).mapInPandas(
-        _gather_partials(layout, plain), "t int, v double, c long"
-    )
-    window = parts.groupBy("t", "v").agg(F.sum("c").alias("c"))
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = window.withColumn("cum", F.sum("c").over(w))
-    meta = df.sparkSession.createDataFrame(
-        [(i, t["below"], t["lo"], t["hi"]) for i, t in enumerate(targets)], "t int, below long, lo long, hi long"
-    )
-    picked = ranked.join(F.broadcast(meta), "t").groupBy("t").agg(
-        F.min(F.when(F.col("below") + F.col("cum") > F.col("lo"), F.col("v"))).alias("vlo"),
-        F.min(F.when(F.col("below") + F.col("cum") > F.col("hi"), F.col("v"))).alias("vhi"),
-    )
-    for r in picked.collect():
-        t = targets[r["t"]]
-        h = t["p"] * (t["n"] - 1)
-        result[t["col"]][t["p"]] = r["vlo"] + (h - t["lo"]) * (r["vhi"] - r["vlo"])
+        parts = values.mapInPandas(_digit_counts(ranges, above, shift), "i int, digit int, n long, low long, high long")
+        rows = parts.groupBy("i", "digit").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        held: dict[tuple[int, int], list] = {r: [] for r in ranges}
+        for r in rows.orderBy("i", "digit").collect():
+            held[ranges[r["i"]]].append(r)
+        if not sizes:
+            sizes = {c: sum(r["n"] for r in held[c, 0]) for c in range(len(cols))}
+            positions = {(c, math.floor(p * (n - 1)) + k) for c, n in sizes.items() for p in probs for k in (0, 1) if n}
+            open_ranks = {(c, min(rank, sizes[c] - 1)): (0, min(rank, sizes[c] - 1)) for c, rank in positions}
+        following = {}
+        for (c, rank), (prefix, within) in open_ranks.items():
+            digits = held[c, prefix]
+            if min(r["low"] for r in digits) == max(r["high"] for r in digits):
+                found[c, rank] = as_double(digits[0]["low"] + (1 << 63))
+                continue
+            for r in digits:
+                if within < r["n"]:
+                    break
+                within -= r["n"]
+            following[c, rank] = (prefix << above - shift | r["digit"], within)
+        open_ranks = following
+    found |= {key: as_double(prefix) for key, (prefix, _) in open_ranks.items() if key[1] >= 0}
+    result: dict[str, dict[float, float | None]] = {}
+    for i, c in enumerate(cols):
+        result[c] = dict.fromkeys(probs)
+        for p in probs if sizes.get(i) else []:
+            place = p * (sizes[i] - 1)
+            low, high = (found[i, min(math.floor(place) + k, sizes[i] - 1)] for k in (0, 1))
+            result[c][p] = low + (place - math.floor(place)) * (high - low)
+    return result

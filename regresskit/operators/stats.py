@@ -70,16 +70,14 @@ def profile(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int =
     """Per column: count, mean, stddev, min, q25, q50, q75, max.
 
     Quartiles interpolate linearly at position p * (count - 1). Exact ones
-    come from ``column_quantiles`` (sketch brackets, verified and ranked
-    without gathering a column); with ``exact=False`` they are
+    come from ``column_quantiles`` (counted digit by digit, without
+    gathering a column); with ``exact=False`` they are
     ``percentile_approx`` values with rank error at most count / accuracy.
     """
     spark = df.sparkSession
     base = moments_profile(df, cols).orderBy("position").collect()
     if exact:
-        counts = {r["column"]: int(r["count"]) for r in base}
-        bounds = {r["column"]: (r["min"], r["max"]) for r in base}
-        qs = column_quantiles(df, cols, list(QUARTILES), counts=counts, bounds=bounds)
+        qs = column_quantiles(df, cols, list(QUARTILES))
     else:
         qs = {}
         for start in range(0, len(cols), 100):

@@ -16,6 +16,7 @@ from regresskit.operators import prepare as prep
 from regresskit.operators import stats
 from regresskit.plans.article_data import articles, measure_columns
 from regresskit.session import materialize, scratch_path
+from regresskit.sources.tables import table_path
 
 SEEDS = tuple(range(10))
 
@@ -156,8 +157,10 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.drop_columns(articles(spark, data_dir))
 
 
-def valid_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.valid_articles(articles(spark, data_dir))
+def valid_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the clean and the rejected records, by default under the shared scratch folder; return the clean ones."""
+    output_dir = output_dir or scratch_path(spark, "clean-articles")
+    return spark.read.parquet(clean_articles_job(spark, table_path(data_dir, "articles"), output_dir)["valid_articles"])
 
 
 def invalid_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from regresskit.functions.columns import col, is_train
 from regresskit.operators import linalg
 from regresskit.operators import prepare as prep
 from regresskit.operators.linalg import FitError, LinearFit
-from regresskit.operators.quantiles import exact_quantiles
 from regresskit.plans import experiment as ex
 from regresskit.plans.article_data import ModelData, articles, model_data
 from regresskit.session import scratch_path
@@ -321,19 +320,15 @@ def compare_variants(spark: SparkSession, data_dir: str, seeds=SEEDS) -> DataFra
 
 def variant_summary_of(trials: DataFrame) -> DataFrame:
     """Per variant: count, mean, median, stddev, min and max of test error, and mean training error."""
-    base = trials.groupBy("variant", "k").agg(
+    return trials.groupBy("variant", "k").agg(
         F.count("test_rmse").alias("n"),
         F.avg("test_rmse").alias("mean"),
+        F.median("test_rmse").alias("median"),
         F.stddev_samp("test_rmse").alias("stddev"),
         F.min("test_rmse").alias("min"),
         F.max("test_rmse").alias("max"),
         F.avg("train_rmse").alias("mean_train_rmse"),
     )
-    med = exact_quantiles(trials, ["variant", "k"], "test_rmse", [0.5]).select("variant", "k", F.col("quantile").alias("median"))
-    out = base.join(med, on=[base.variant.eqNullSafe(med.variant), base.k.eqNullSafe(med.k)], how="left").select(
-        base.variant, base.k, "n", "mean", "median", "stddev", "min", "max", "mean_train_rmse"
-    )
-    return out
 
 
 def compare_variants_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seeds=SEEDS) -> DataFrame:

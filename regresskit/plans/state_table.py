@@ -16,6 +16,9 @@ reads can use instead of the parts it covers.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,20 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def write_part(df: DataFrame, root: str, name: str) -> bool:
+    """Write a part once; False if it is there already.
+
+    A part counts once Spark has marked it complete. What an interrupted write left
+    behind is passed over, and the part gets a folder of its own beside it.
+    """
+    spark = df.sparkSession
+    if any(re.fullmatch(rf"{re.escape(name)}(-[0-9a-f]{{32}})?", p.rpartition("/")[2]) for p in part_paths(spark, root)):
+        return False
+    fs, path, _ = _fs(spark, f"{root}/{name}")
+    df.write.mode("errorifexists").parquet(f"{root}/{name}-{uuid.uuid4().hex}" if fs.exists(path) else f"{root}/{name}")
+    return True
+
+
 def part_paths(spark: SparkSession, root: str) -> list[str]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
@@ -58,13 +75,7 @@ def merge_batch(
     With ``smallest`` the table keeps the row with the least ``order`` per key
     (the first occurrence) instead of the greatest (the latest).
     """
-    spark = batch.sparkSession
-    path = f"{root}/batch-{batch_id}"
-    if committed(spark, path):
-        return False
-    latest = prep.latest_per_key(batch, key, order, smallest)
-    latest.write.mode("errorifexists").parquet(path)
-    return True
+    return write_part(prep.latest_per_key(batch, key, order, smallest), root, f"batch-{batch_id}")
 
 
 def read_state(
@@ -99,11 +110,16 @@ def upsert_article_state(spark: SparkSession, data_dir: str) -> DataFrame:
     from regresskit.sources.tables import read_table
 
     src = read_table(spark, data_dir, "articles")
-    month = F.date_format(prep.CRAWL_TIME, "yyyy-MM")
+    month = F.date_trunc("month", prep.CRAWL_TIME)
     months = [r[0] for r in src.select(month.alias("m")).distinct().orderBy(F.col("m").desc()).collect()]
+
+    def delivered(start) -> DataFrame:
+        # A range of the stored column, so that Parquet can skip other months.
+        return src.where((F.col(prep.CRAWL_TIME) >= start) & (F.col(prep.CRAWL_TIME) < F.lit(start) + F.expr("INTERVAL 1 MONTH")))
+
     root = scratch_path(spark, "article-state")
     for m in months:
-        merge_batch(src.where(month == m), root, m)
+        merge_batch(delivered(m), root, f"{m:%Y-%m}")
     if months:
-        merge_batch(src.where(month == months[0]), root, months[0])
+        merge_batch(delivered(months[0]), root, f"{months[0]:%Y-%m}")
     return read_state(spark, root)

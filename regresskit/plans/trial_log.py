@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from regresskit.functions.columns import is_missing
 from regresskit.operators import prepare as prep
-from regresskit.operators.quantiles import exact_quantiles
 from regresskit.session import scratch_path
 from regresskit.sources import csv_io
 from regresskit.sources.tables import read_table
@@ -79,18 +78,12 @@ def trial_log_report(log: DataFrame) -> DataFrame:
         F.max("test_rmse").alias("max_test_rmse"),
         F.avg("train_rmse").alias("mean_train_rmse"),
         F.avg(F.col("time_ms").cast("double")).alias("mean_time_ms"),
+        F.median("test_rmse").alias("median_test_rmse"),
+        F.median(F.col("time_ms").cast("double")).alias("median_time_ms"),
     )
-    long = kept.select(*keys, F.inline(F.array(
-        F.struct(F.lit("test").alias("what"), F.col("test_rmse").alias("v")),
-        F.struct(F.lit("time").alias("what"), F.col("time_ms").cast("double").alias("v")),
-    )))
-    med = exact_quantiles(long, keys + ["what"], "v", [0.5])
-    med = med.groupBy(*keys).pivot("what", ["test", "time"]).agg(F.first("quantile"))
-    joined = base.join(med, on=[base.variant.eqNullSafe(med.variant), base.k.eqNullSafe(med.k)], how="left")
-    return joined.select(
-        base.variant, base.k.cast("int").alias("k"), "runs", "trials", "mean_test_rmse",
-        F.col("test").alias("median_test_rmse"), "stddev_test_rmse", "max_test_rmse", "mean_train_rmse",
-        "mean_time_ms", F.col("time").alias("median_time_ms"),
+    return base.select(
+        "variant", F.col("k").cast("int").alias("k"), "runs", "trials", "mean_test_rmse", "median_test_rmse",
+        "stddev_test_rmse", "max_test_rmse", "mean_train_rmse", "mean_time_ms", "median_time_ms",
     )
 
 

@@ -84,6 +84,12 @@ def score_fresh_stream(spark: SparkSession, source: str, model_path: str, output
     return output
 
 
+def saved_header(spark: SparkSession, output_root: str) -> list[str] | None:
+    """Column names that an earlier run of an export stream found, if any."""
+    parts = state_table.part_paths(spark, f"{output_root}/header")
+    return [r["name"] for r in spark.read.parquet(parts[0]).orderBy("position").collect()] if parts else None
+
+
 def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, names: list[str] | None = None) -> dict[str, str]:
     """Parse export lines as they arrive; keep each distinct data line at its first position.
 
@@ -91,23 +97,27 @@ def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, ch
     into a table keyed by line text that keeps the smallest (file_name,
     line_no), so the typed table equals the batch ingest whatever the batch
     boundaries. Header names come from the first header in the stream, or
-    ``names`` when given.
+    ``names`` when given. They are kept beside the output for a restart, and a
+    header that names other columns stops the stream.
     """
     paths = {"typed": f"{output_root}/typed", "quarantine": f"{output_root}/quarantine"}
-    header = {"names": names}
+    saved = saved_header(spark, output_root)
+    header = {"names": names or saved}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = exports.classify_lines(batch)
-        if header["names"] is None:
-            try:
-                header["names"], _ = exports.header_names(classified)
-            except ValueError:
-                pass
         tag = f"{batch_id:012d}"
+        if not classified.where(F.col("kind") == "header").isEmpty():
+            found, _ = exports.header_names(classified)
+            if header["names"] not in (None, found):
+                raise ValueError("export headers name different columns")
+            header["names"] = found
+            kept = spark.createDataFrame(list(enumerate(found)), "position int, name string")
+            state_table.write_part(kept, f"{output_root}/header", f"batch-{tag}")
         bad = classified.where(F.col("kind") == "bad")
-        qpath = f"{paths['quarantine']}/batch-{tag}"
-        if not state_table.committed(spark, qpath):
-            bad.select("file_name", "line_no", "line", F.when(F.col("n_fields") != exports.N_FIELDS, "field_count").otherwise("bad_value").alias("reason"), "bad_field").write.mode("errorifexists").parquet(qpath)
+        reason = F.when(F.col("n_fields") != exports.N_FIELDS, "field_count").otherwise("bad_value").alias("reason")
+        rejected = bad.select("file_name", "line_no", "line", reason, "bad_field")
+        state_table.write_part(rejected, paths["quarantine"], f"batch-{tag}")
         data = classified.where(F.col("kind") == "data").select("text", "file_name", "line_no")
         state_table.merge_batch(data, paths["typed"] + "_lines", tag, key="text", order=("file_name", "line_no"), smallest=True)
 
@@ -134,9 +144,7 @@ def ingested_table(spark: SparkSession, paths: dict) -> DataFrame:
 
 def _snapshot_sink(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{root}/epoch-{batch_id:012d}"
-        if not state_table.committed(batch.sparkSession, path):
-            batch.coalesce(1).write.mode("errorifexists").parquet(path)
+        state_table.write_part(batch.coalesce(1), root, f"epoch-{batch_id:012d}")
 
     return write
 

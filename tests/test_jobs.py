@@ -81,3 +81,13 @@ def test_split_sizes_agree_with_keyed_split(spark, sf0001):
     for r in sides:
         key = "n_train" if r["side"] == "train" else "n_test"
         assert sizes[r["seed"]][key] == r["count"]
+
+
+def test_clean_articles_job_writes_every_record_once(spark, odd_dir, tmp_dir):
+    from regresskit.plans import cleaning
+
+    clean = cleaning.valid_articles(spark, odd_dir, tmp_dir)
+    written = [spark.read.parquet(f"{tmp_dir}/{t}").select("record_id") for t in ("valid_articles", "invalid_articles")]
+    ids = sorted(r[0] for t in written for r in t.collect())
+    assert ids == sorted(r[0] for r in cleaning.articles(spark, odd_dir).select("record_id").distinct().collect())
+    assert clean.count() == written[0].count()

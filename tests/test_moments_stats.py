@@ -9,7 +9,7 @@ import pytest
 from regresskit.functions.columns import is_train
 from regresskit.operators import stats
 from regresskit.operators.moments import block_moments, pairwise_moments
-from regresskit.operators.quantiles import exact_quantiles
+from regresskit.operators.quantiles import column_quantiles
 
 
 def test_block_moments_match_numpy_across_partitions(spark):
@@ -74,22 +74,6 @@ def test_quartiles_fixture_and_nan_skipped(spark):
     assert prof["z"]["count"] == 1 and prof["z"]["mean"] == 1.0
 
 
-def test_exact_quantiles_match_numpy_with_ties_and_null_keys(spark):
-    rng = np.random.default_rng(2)
-    n = 20000
-    values = np.where(rng.random(n) < 0.3, 0.0, rng.lognormal(size=n))
-    keys = rng.choice(["a", "b", None], size=n, p=[0.6, 0.3, 0.1])
-    pdf = pd.DataFrame({"k": keys, "v": values})
-    df = spark.createDataFrame(pdf).repartition(5)
-    probs = [0.1, 0.25, 0.5, 0.75, 0.99]
-    got = exact_quantiles(df, ["k"], "v", probs, accuracy=100).collect()
-    assert len(got) == 3 * len(probs)
-    for r in got:
-        sub = pdf["v"][pdf["k"].isna()] if r["k"] is None else pdf["v"][pdf["k"] == r["k"]]
-        want = np.percentile(sub.to_numpy(), r["prob"] * 100, method="linear")
-        assert r["quantile"] == pytest.approx(want, rel=1e-12), (r, want)
-
-
 def test_approx_profile_rank_error_is_bounded(spark):
     rng = np.random.default_rng(4)
     v = rng.normal(size=5000)
@@ -116,21 +100,20 @@ def test_head_is_repeatable_top_n(spark):
     assert [(r["rank"], r["t"], r["id"]) for r in rows] == [(1, 0, 0), (2, 0, 7), (3, 0, 14), (4, 0, 21), (5, 0, 28)]
 
 
-def test_column_quantiles_narrow_wide_brackets_and_ties(spark, monkeypatch):
-    from regresskit.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "MAX_WINDOW", 50)
+def test_column_quantiles_equal_numpy(spark):
     rng = np.random.default_rng(5)
     n = 6000
-    heavy = rng.pareto(1.5, n) * 1000
-    heavy[: n // 3] = 7.0
-    spiky = np.where(rng.random(n) < 0.5, 0.0, rng.normal(size=n))
-    spiky[rng.random(n) < 0.05] = np.nan
-    pdf = pd.DataFrame({"heavy": heavy, "spiky": spiky})
-    df = spark.createDataFrame(pdf).repartition(3)
-    probs = [0.25, 0.5, 0.75]
-    got = quantiles.column_quantiles(df, ["heavy", "spiky"], probs, accuracy=50)
-    for c in ("heavy", "spiky"):
-        v = pdf[c].dropna().to_numpy()
-        for p in probs:
-            assert got[c][p] == pytest.approx(np.percentile(v, p * 100, method="linear"), rel=1e-12, abs=1e-12)
+    pdf = pd.DataFrame({
+        # Two tight, distant clusters of distinct values, and ties, signs and missing values.
+        "clusters": np.where(rng.random(n) < 0.5, 1.0, 1e300) * (1 + rng.permutation(n) * 1e-15),
+        "ties": np.where(rng.random(n) < 0.4, 7.0, rng.pareto(1.5, n) * 1000),
+        "signs": np.where(rng.random(n) < 0.05, np.nan, np.where(rng.random(n) < 0.5, -0.0, rng.normal(size=n))),
+        "none": np.full(n, np.nan),
+        "same": np.full(n, -3.5),
+    })
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = column_quantiles(spark.createDataFrame(pdf).repartition(3), list(pdf), probs)
+    assert set(got.pop("none").values()) == {None}
+    for c, quantiles in got.items():
+        want = np.percentile(pdf[c].dropna(), [p * 100 for p in probs])
+        assert list(quantiles.values()) == pytest.approx(want.tolist(), rel=1e-15, abs=1e-300)

@@ -78,3 +78,34 @@ def test_ingest_stream_equals_batch_ingest(spark, sf001, tmp_dir):
     assert sorted(got.collect()) == sorted(typed.collect())
     q = spark.read.parquet(paths["quarantine"] + "/*")
     assert sorted(q.collect()) == sorted(quarantine.collect())
+
+
+def test_half_written_part_is_passed_over_and_written_again(spark, tmp_dir):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_dir}/batch-7")
+    assert state_table.part_paths(spark, tmp_dir) == []
+    assert state_table.write_part(df, tmp_dir, "batch-7")
+    assert not state_table.write_part(df, tmp_dir, "batch-7")
+    assert spark.read.parquet(*state_table.part_paths(spark, tmp_dir)).count() == 1
+
+
+def test_ingest_stream_restarts_and_refuses_other_headers(spark, tmp_dir):
+    # Made-up export lines.
+    names = ["url", *[f"c{i}" for i in range(2, exports.N_FIELDS + 1)]]
+    schema = "file_name string, line_no long, line string"
+
+    def deliver(part, *lines):
+        rows = [(f"{part}.csv", i + 1, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_dir}/src/{part}")
+
+    def ingest():
+        return jobs.ingest_exports_stream(spark, f"{tmp_dir}/src/*", f"{tmp_dir}/out", f"{tmp_dir}/cp")
+
+    data = ", ".join(["http://a/1"] + ["1.0"] * (exports.N_FIELDS - 1))
+    deliver("a", ", ".join(names), data)
+    assert ingest()["names"] == ingest()["names"] == names
+    deliver("b", data.replace("a/1", "a/2"))
+    assert jobs.ingested_table(spark, ingest()).count() == 2
+    deliver("c", ", ".join([*names[:-2], names[-1], names[-2]]), data)
+    with pytest.raises(Exception, match="name different columns"):
+        ingest()
