@@ -67,12 +67,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 class Transform:
     """A Burrows-Wheeler transform: for each suffix in order, the symbol before it and its place.
 
-    Symbol 0 stands before a string's start; ``strings`` suffixes of no symbols come first.
+    Symbol 0 stands before a string's start.
     """
 
     before: np.ndarray
     places: np.ndarray
-    strings: int
 
 
 def transform(texts: list[bytes], offset: int) -> Transform:
@@ -90,36 +89,39 @@ def transform(texts: list[bytes], offset: int) -> Transform:
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(np.append(0, keys[order][1:] != keys[order][:-1]))
         if rank[order[-1]] == len(rank) - 1:
-            return Transform(np.append(0, symbols[:-1])[order].astype(np.uint16), order + offset, len(texts))
+            return Transform(np.append(0, symbols[:-1])[order].astype(np.uint16), order + offset)
         step *= 2
 
 
-def merge(a: Transform, b: Transform, depth: int = SPAN) -> tuple[Transform, np.ndarray]:
-    """Merge two transforms; also number the groups of suffixes that agree in ``depth`` symbols.
+def merge(shards: list[Transform], depth: int = SPAN) -> np.ndarray:
+    """Interleave transforms until suffixes that agree in ``depth`` symbols stand together.
 
-    Starts with all of ``a`` before all of ``b``. Each round moves every suffix to the
-    one that is a symbol longer, which orders them by one more symbol.
+    Returns the places of suffixes that agree with another one. Starts with one shard
+    after another. Each round moves every suffix to the
+    one that is a symbol longer, which orders them by one more symbol. A suffix that
+    agrees with no other one takes no further part, nor do longer ones that end in it.
     """
-    strings = a.strings + b.strings
-    from_b = np.repeat([False, True], [len(a.before), len(b.before)])
-    group = np.zeros(len(from_b), np.int32)
-    before = np.empty(len(from_b), np.uint16)
+    before = np.concatenate([s.before for s in shards]).astype(np.uint16)
+    places = np.concatenate([s.places for s in shards])
+    rank = np.empty(len(places), np.int32)
+    rank[places] = np.arange(len(places), dtype=np.int32)
+    longer = rank[np.maximum(places - 1, 0)]
+    at, group = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32)
     for _ in range(depth):
-        before[~from_b], before[from_b] = a.before, b.before
-        order = np.argsort(before, kind="stable")[strings:]
-        symbol, old = before[order], group[order]
-        new = np.ones(len(from_b), dtype=bool)
-        new[strings + 1 :] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
-        from_b = np.concatenate([np.repeat([False, True], [a.strings, b.strings]), from_b[order]])
-        group = np.cumsum(new, dtype=np.int32)
-    places = np.empty(len(from_b), np.int64)
-    before[~from_b], before[from_b] = a.before, b.before
-    places[~from_b], places[from_b] = a.places, b.places
-    return Transform(before, places, strings), group
-
-
-def repeated_windows(texts: list[bytes], weights: list[int]) -> list[np.ndarray]:
-    """For each text, which windows of SPAN bytes occur again; text ``i`` counts ``weights[i]`` times."""
+        symbol = before[at]
+        order = np.argsort(symbol, kind="stable")
+        order = order[np.count_nonzero(symbol == 0) :]  # no suffix is longer than its string
+        symbol, group, at = symbol[order], group[order], longer[at[order]]
+        new = np.ones(len(at) + 1, dtype=bool)
+        new[1:-1] = (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1])
+        shared = ~(new[:-1] & new[1:])
+        group = np.cumsum(new[:-1], dtype=np.int32)[shared]
+        at = at[shared]
+    return places[at]
+
+
+def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, which windows of SPAN bytes occur again, in it or in another one."""
     sizes = np.array([len(t) + 1 for t in texts])
     starts = np.cumsum(sizes) - sizes
     shards, first = [], 0
@@ -127,16 +129,8 @@ def repeated_windows(texts: list[bytes], weights: list[int]) -> list[np.ndarray]
         if i == len(texts) or starts[i] - starts[first] >= min(SHARD_BYTES, sizes.sum() // 2):
             shards.append(transform(texts[first:i], int(starts[first])))
             first = i
-    if len(shards) == 1:
-        shards.append(Transform(np.zeros(0, np.uint16), np.zeros(0, np.int64), 0))
-    group = np.zeros(0)
-    while len(shards) > 1:
-        merged, group = merge(shards.pop(0), shards.pop(0))
-        shards.append(merged)
-    places = shards[0].places
-    times = np.bincount(group, np.repeat(weights, sizes)[places])
     repeated = np.zeros(sizes.sum(), dtype=bool)
-    repeated[places] = times[group] > 1
+    repeated[merge(shards)] = True
     return [repeated[s : s + max(len(t) - SPAN + 1, 0)] for s, t in zip(starts, texts, strict=True)]
 
 
@@ -185,39 +179,39 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     covered = whole.select("name", "start", (F.col("start") + F.col("length")).alias("end"))
 
     # Segments that occur once can still share windows with others; one text of each kind is fetched for that.
-    wanted = kinds.filter("kinds > 1 or periodic").select("one.*", "file", "hash", "times")
-    wanted = wanted.groupBy("name").agg(F.collect_list(F.struct("start", "length", "file", "hash", "times")).alias("_wanted"))
+    wanted = kinds.filter("kinds > 1 or periodic").select("one.*", "file", "hash")
+    wanted = wanted.groupBy("name").agg(F.collect_list(F.struct("start", "length", "file", "hash")).alias("_wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, places in zip(batch.column("_text"), batch.column("_wanted"), strict=True):
                 data, rows = text.as_py().encode(), places.as_py()
-                columns = [[p["file"] for p in rows], [p["hash"] for p in rows], [p["times"] for p in rows],
+                columns = [[p["file"] for p in rows], [p["hash"] for p in rows],
                            [data[p["start"] : p["start"] + p["length"]] for p in rows]]
-                yield batch_of(["file", "hash", "times", "bytes"], [pa.int64(), pa.int64(), pa.int64(), pa.binary()], columns)
+                yield batch_of(["file", "hash", "bytes"], [pa.int64(), pa.int64(), pa.binary()], columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         held = 0
 
         def found() -> pa.RecordBatch:
-            marks = repeated_windows([r[3] for r in rows], [r[2] for r in rows])
+            marks = repeated_windows([r[2] for r in rows])
             out = [(r[0], r[1], int(a), int(b)) for r, m in zip(rows, marks, strict=True) for a, b in zip(*spans(m), strict=True)]
             return batch_of(["file", "hash", "_from", "_to"], [pa.int64()] * 4, list(zip(*out, strict=True)) or [[]] * 4)
 
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+            for row in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 if held >= INDEX_BYTES and row[0] != rows[-1][0]:
                     yield found()
                     rows.clear()
                     held = 0
                 rows.append(row)
-                held += len(row[3])
+                held += len(row[2])
         if rows:
             yield found()
 
     one_each = texts.join(wanted, F.col("_name") == F.col("name")).dropDuplicates(["name"]).select("_text", "_wanted")
-    fetched = one_each.mapInArrow(fetch, "file long, hash long, times long, bytes binary")
+    fetched = one_each.mapInArrow(fetch, "file long, hash long, bytes binary")
     compared = fetched.repartition("file").sortWithinPartitions("file").mapInArrow(
         compare, "file long, hash long, _from long, _to long"
     )

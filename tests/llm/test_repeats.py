@@ -42,7 +42,7 @@ def test_merged_shards_find_repeated_windows(monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 900)
     texts = [t.encode() for t in corpus(3) if t]
     seen = Counter(t[i : i + SPAN] for t in texts for i in range(len(t) - SPAN + 1))
-    got = repeated_windows(texts, [1] * len(texts))
+    got = repeated_windows(texts)
     assert [g.tolist() for g in got] == [[seen[t[i : i + SPAN]] > 1 for i in range(len(t) - SPAN + 1)] for t in texts]
 
 
