@@ -5,8 +5,8 @@ in it. Equal windows are filed alike, so a hash that occurs once rules its windo
 Neighbouring windows under one hash form a segment. Where all segments of a hash are
 equal, they are repeated as a whole. Where they differ, tasks index the distinct ones:
 each shard of segments gets a suffix order and its Burrows-Wheeler transform, and the
-transforms are merged by refining their interleaving one symbol at a time. The
-refinement also tells which suffixes agree in their first ``SPAN`` symbols, so shards
+transforms are merged by refining their interleaving ``STRIDE`` bytes at a time. The
+refinement also tells which suffixes agree in their first ``SPAN`` bytes, so shards
 are never sorted again and the repeated windows can be read off.
 """
 
@@ -27,6 +27,8 @@ from regresskit.session import materialize
 
 #: Bytes that must repeat, and bytes of the short strings that file a window.
 SPAN, PART = 200, 32
+#: Bytes that one round of a merge compares. SPAN is a multiple of it.
+STRIDE = 8
 #: Windows of a long text that are cut into segments together.
 PIECE = 1 << 20
 #: Bytes of segments in one shard, and in one index.
@@ -65,55 +67,69 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class Transform:
-    """A Burrows-Wheeler transform: for each suffix in order, the symbol before it and its place.
+    """A Burrows-Wheeler transform: for each suffix in order, the STRIDE bytes before it and its place.
 
-    Symbol 0 stands before a string's start.
+    ``inner`` is false where the suffix's text has fewer bytes before it.
     """
 
     before: np.ndarray
+    inner: np.ndarray
     places: np.ndarray
 
 
 def transform(texts: list[bytes], offset: int) -> Transform:
-    """Order the suffixes of a shard by doubling the compared length. ``offset`` is added to places."""
-    symbols = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + 1
-    ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-    symbols[ends] = 0
-    rank = symbols + len(texts)
-    rank[ends] = np.arange(len(texts))  # ends differ from each other, so no match crosses them
-    step = 1
+    """Order a shard's suffixes by SPAN bytes or more. ``offset`` is added to places.
+
+    They are sorted by STRIDE bytes, then the compared length doubles, each time only
+    for suffixes that are still tied. A byte stands behind each text.
+    """
+    data = b"\0".join([*texts, b""])
+    n = len(data)
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(bytes(STRIDE) + data + bytes(STRIDE), np.uint8), STRIDE)
+    words = np.ascontiguousarray(windows).view(">u8").ravel().astype(np.uint64)
+    order = np.argsort(words[STRIDE : STRIDE + n])
+    keys = words[STRIDE : STRIDE + n][order]
+    slots, rank, step = np.arange(n), np.zeros(n + SPAN, np.int64), STRIDE
     while True:
-        after = np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))
-        keys = rank * (len(rank) + len(texts) + 300) + after
-        order = np.argsort(keys, kind="stable")
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.append(0, keys[order][1:] != keys[order][:-1]))
-        if rank[order[-1]] == len(rank) - 1:
-            return Transform(np.append(0, symbols[:-1])[order].astype(np.uint16), order + offset)
+        new = np.append(True, keys[1:] != keys[:-1])
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
+        slots = slots[~(new & np.append(new[1:], True))]
+        if step >= SPAN or not len(slots):
+            break
+        tied = order[slots]
+        keys = rank[tied] * (n + 1) + rank[tied + step]
+        resort = np.argsort(keys)
+        order[slots], keys = tied[resort], keys[resort]
         step *= 2
+    sizes = np.array([len(t) + 1 for t in texts])
+    behind = np.arange(n) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return Transform(words[order], behind[order] >= STRIDE, order + offset)
 
 
-def merge(shards: list[Transform], depth: int = SPAN) -> np.ndarray:
-    """Interleave transforms until suffixes that agree in ``depth`` symbols stand together.
+def merge(shards: list[Transform]) -> np.ndarray:
+    """Interleave transforms until suffixes that agree in SPAN bytes stand together.
 
     Returns the places of suffixes that agree with another one. Starts with one shard
-    after another. Each round moves every suffix to the
-    one that is a symbol longer, which orders them by one more symbol. A suffix that
-    agrees with no other one takes no further part, nor do longer ones that end in it.
+    after another. Each round moves every suffix to the one that is STRIDE bytes longer,
+    which orders them by as many more. A suffix that agrees with no other one takes no
+    further part, nor do longer ones that end in it.
     """
-    before = np.concatenate([s.before for s in shards]).astype(np.uint16)
-    places = np.concatenate([s.places for s in shards])
+    before, inner, places = (np.concatenate([getattr(s, f) for s in shards]) for f in ("before", "inner", "places"))
     rank = np.empty(len(places), np.int32)
     rank[places] = np.arange(len(places), dtype=np.int32)
-    longer = rank[np.maximum(places - 1, 0)]
+    longer = np.where(inner, rank[places - STRIDE], -1)
+    order = np.argsort(before)
+    before[order] = np.cumsum(np.append(False, before[order][1:] != before[order][:-1]))
+    before = before.astype(np.int64) << 32  # leaves room for a place in the present order
     at, group = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32)
-    for _ in range(depth):
-        symbol = before[at]
-        order = np.argsort(symbol, kind="stable")
-        order = order[np.count_nonzero(symbol == 0) :]  # no suffix is longer than its string
-        symbol, group, at = symbol[order], group[order], longer[at[order]]
+    for _ in range(SPAN // STRIDE):
+        reaches = longer[at] >= 0  # no suffix is longer than its text
+        at, group = at[reaches], group[reaches]
+        keys = np.sort(before[at] | np.arange(len(at)))
+        symbols, order = keys >> 32, keys & 0xFFFFFFFF
+        group, at = group[order], longer[at[order]]
         new = np.ones(len(at) + 1, dtype=bool)
-        new[1:-1] = (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1])
+        new[1:-1] = (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1])
         shared = ~(new[:-1] & new[1:])
         group = np.cumsum(new[:-1], dtype=np.int32)[shared]
         at = at[shared]
