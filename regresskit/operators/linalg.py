@@ -2,8 +2,7 @@
 
 The data pass (``moments.block_moments``) reduces any number of rows to a
 p x p co-moment matrix. Everything here works on that small matrix on the
-driver: least squares, standardisation, principal components and the
-elastic net. Scoring a held-out side also needs only that side's moments,
+driver: least squares, standardisation and principal components. Scoring a held-out side also needs only that side's moments,
 because the residual sum of squares of a linear predictor is a quadratic form
 in them.
 
@@ -244,98 +243,3 @@ def pca_least_squares(m: Moments, feat: list[int], label: int, k: int, comp: Com
     w = np.where(st.live, wz / s, 0.0)
     b = m.mean[label] - w @ m.mean[feat]
     return LinearFit(float(b), w, int((lam > 0).sum()), {"score_weights": wt, "score_intercept": float(m.mean[label])})
-
-
-def elastic_net(
-    m: Moments,
-    feat: list[int],
-    label: int,
-    reg_param: float,
-    elastic_net_param: float,
-    tol: float = 1e-14,
-    max_sweeps: int = 100000,
-) -> LinearFit:
-    """Penalised least squares in the standardised scale, by coordinate descent.
-
-    Minimises (1/2n) sum (v - beta . z)^2 + (lam/dy)(alpha |beta|_1 +
-    (1 - alpha)/2 |beta|^2), where z and v are the features and label
-    standardised with training means and population deviations. Constant
-    columns get weight 0. ``extra['beta']`` holds the standardised weights.
-    """
-    _check_rows(m, "training")
-    n = m.n
-    c = m.comoment
-    sd, live = feature_scale(m, feat)
-    d = np.sqrt(np.maximum(np.diag(c)[feat], 0.0) / n)
-    dy = float(np.sqrt(max(c[label, label], 0.0) / n))
-    p = len(feat)
-    beta = np.zeros(p)
-    idx = [f for f, ok in zip(feat, live) if ok]
-    live_pos = np.nonzero(live)[0]
-    if dy == 0.0 or len(idx) == 0:
-        w = np.zeros(p)
-        return LinearFit(float(m.mean[label]), w, 0, {"beta": beta})
-    dl = d[live]
-    g = c[np.ix_(idx, idx)] / (n * np.outer(dl, dl))
-    r = c[idx, label] / (n * dl * dy)
-    l1 = reg_param * elastic_net_param / dy
-    l2 = reg_param * (1.0 - elastic_net_param) / dy
-    b = np.zeros(len(idx))
-    diag = np.diag(g)
-    grad = g @ b
-    sweeps = 0
-    while sweeps < max_sweeps:
-        for _ in range(100):
-            sweeps += 1
-            delta = 0.0
-            for j in range(len(b)):
-                rho = r[j] - grad[j] + diag[j] * b[j]
-                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
-                step = new - b[j]
-                if step != 0.0:
-                    grad += g[:, j] * step
-                    b[j] = new
-                    delta = max(delta, abs(step))
-            if delta < tol:
-                break
-        polished = _polish_elastic_net(g, r, b, l1, l2)
-        if polished is not None:
-            b = polished
-            break
-        if delta < tol:
-            break
-        grad = g @ b
-    b = b + 0.0
-    beta[live_pos] = b
-    w = np.zeros(p)
-    w[live_pos] = b * dy / dl + 0.0
-    intercept = float(m.mean[label] - w @ m.mean[feat])
-    return LinearFit(intercept, w, int((np.abs(b) > 0).sum()), {"beta": beta})
-
-
-def _polish_elastic_net(g, r, b, l1, l2):
-    """Solve the optimality conditions exactly on the current active set.
-
-    Returns the exact minimiser when the active set and signs found by
-    coordinate descent are the right ones (the result keeps its signs and
-    the inactive coordinates satisfy the subgradient condition), else None.
-    """
-    active = np.nonzero(b != 0.0)[0]
-    if len(active) == 0:
-        grad = r - g @ b
-        return b if np.all(np.abs(grad) <= l1 * (1 + 1e-9) + 1e-12) else None
-    sign = np.sign(b[active])
-    a = g[np.ix_(active, active)] + l2 * np.eye(len(active))
-    try:
-        sol = np.linalg.solve(a, r[active] - l1 * sign)
-    except np.linalg.LinAlgError:
-        return None
-    if np.any(np.sign(sol) != sign):
-        return None
-    cand = b.copy()
-    cand[active] = sol
-    grad = r - g @ cand
-    inactive = np.setdiff1d(np.arange(len(b)), active)
-    if len(inactive) and np.any(np.abs(grad[inactive]) > l1 * (1 + 1e-9) + 1e-12):
-        return None
-    return cand

@@ -56,6 +56,14 @@ class Moments:
         return self.comoment / (self.n - 1)
 
 
+def combined(a: Moments, b: Moments) -> Moments:
+    """The moments of two sets of rows together."""
+    if a.n == 0 or b.n == 0:
+        return b if a.n == 0 else a
+    n, shift = a.n + b.n, b.mean - a.mean
+    return Moments(n, a.mean + shift * b.n / n, a.comoment + b.comoment + np.outer(shift, shift) * (a.n * b.n / n))
+
+
 def _reduce(parts: DataFrame) -> dict[int, np.ndarray]:
     """Add partial stat vectors position by position, in Spark, and collect."""
     summed = (

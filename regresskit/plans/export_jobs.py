@@ -15,19 +15,21 @@ from regresskit.operators.prepare import DROPPED_COLUMNS
 from regresskit.plans import experiment as ex
 from regresskit.session import materialize, scratch_path
 from regresskit.sources import csv_io, exports
+from regresskit.sources.export_files import read_export_files
 
 EXPORT_KEY = "url"
 EXPORT_SHARES = "shares"
 EXPORT_LABEL = "nl_shares"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_lines(spark: SparkSession, path: str, files: bool = False) -> DataFrame:
+    """Export lines from a Parquet table of them or, with ``files``, from a folder of CSV files."""
+    return read_export_files(spark, path) if files else spark.read.parquet(path)
 
 
-def export_ingest_job(spark: SparkSession, source: str, output_dir: str, replace: bool = False) -> dict[str, str]:
+def export_ingest_job(spark: SparkSession, source: str, output_dir: str, replace: bool = False, files: bool = False) -> dict[str, str]:
     """Write the typed table and the quarantined lines."""
-    typed, quarantine = exports.ingest(read_lines(spark, source))
+    typed, quarantine = exports.ingest(read_lines(spark, source, files))
     mode = csv_io.write_mode(replace)
     paths = {"typed": f"{output_dir}/articles_typed", "quarantine": f"{output_dir}/export_quarantine"}
     typed.write.mode(mode).parquet(paths["typed"])
@@ -47,8 +49,7 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that is neither a header nor a parsable data line."""
-    _, quarantine = exports.ingest(read_lines(spark, _lines_path(data_dir)))
-    return quarantine
+    return exports.rejected_lines(exports.classify_lines(read_lines(spark, _lines_path(data_dir))))
 
 
 def export_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,7 @@ def holdout_job(
     k: int = 3,
     seeds=ex.DEFAULT_SEEDS,
     replace: bool = False,
+    files: bool = False,
 ) -> dict[str, str]:
     """The original job: ten seeded holdout trials of one variant on the exports.
 
@@ -89,7 +91,7 @@ def holdout_job(
     """
     mode = csv_io.write_mode(replace)
     paths = {name: f"{output_dir}/{name}" for name in ("results", "summary", "quarantine")}
-    typed, quarantine = exports.ingest(read_lines(spark, source), keep_line=True)
+    typed, quarantine = exports.ingest(read_lines(spark, source, files), keep_line=True)
     typed = materialize(typed, "export-typed")
     data, rejected, feats = model_table(typed)
     quarantine.unionByName(rejected).write.mode(mode).parquet(paths["quarantine"])

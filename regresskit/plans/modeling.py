@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regresskit.functions.columns import col, is_train
-from regresskit.operators import linalg
+from regresskit.operators import linalg, ml_pipeline
 from regresskit.operators import prepare as prep
 from regresskit.operators.linalg import FitError, LinearFit
 from regresskit.plans import experiment as ex
@@ -226,34 +226,16 @@ def _rmse(df: DataFrame, label: str, prediction: str = "prediction") -> float:
     return float(v)
 
 
-def _assembled(md: ModelData, feats: list[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    safe = md.data.select(RECORD, *[col(c).alias(f"f{i}") for i, c in enumerate(feats)], prep.LABEL)
-    va = VectorAssembler(inputCols=[f"f{i}" for i in range(len(feats))], outputCol="features", handleInvalid="error")
-    return va.transform(safe).select(RECORD, "features", prep.LABEL)
-
-
 def fit_glm_gaussian(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Spark ML's generalised linear model (Gaussian, identity link) in one raw trial.
 
-    Its solver needs full-rank features, so columns that are exact linear
-    combinations of earlier ones (found from the training statistics) are
-    left out; the fitted values are those of least squares on all features.
+    Its fitted values are those of least squares on all features.
     """
-    from pyspark.ml.regression import GeneralizedLinearRegression
-
     md = model_data(spark, data_dir, materialize_input=True)
-    stats = _train_stats(md, seed)
-    keep = linalg.independent_columns(stats.train, list(range(len(md.features))))
-    feats = [md.features[i] for i in keep]
-    data = _assembled(md, feats)
-    train = data.where(is_train(seed, RECORD))
-    test = data.where(~is_train(seed, RECORD))
-    glm = GeneralizedLinearRegression(family="gaussian", link="identity", labelCol=prep.LABEL, featuresCol="features", maxIter=25)
-    model = glm.fit(train)
-    tr = _rmse(model.transform(train), prep.LABEL)
-    te = _rmse(model.transform(test), prep.LABEL)
+    train = md.data.where(is_train(seed, RECORD))
+    test = md.data.where(~is_train(seed, RECORD))
+    model = ml_pipeline.fit_glm(train, md.features, md.label)
+    tr, te = (_rmse(model.transform(ml_pipeline.aliased(side, md.features, [md.label])), md.label) for side in (train, test))
     return spark.createDataFrame([(seed, tr, te)], "seed int, train_rmse double, test_rmse double")
 
 
@@ -269,7 +251,7 @@ def fit_linear_max_iter_20(spark: SparkSession, data_dir: str, seed: int = 0) ->
     from pyspark.ml.regression import LinearRegression
 
     md = model_data(spark, data_dir, materialize_input=True)
-    data = _assembled(md, md.features)
+    data = ml_pipeline.assembled(md.data, md.features, [RECORD, md.label])
     train = data.where(is_train(seed, RECORD))
     test = data.where(~is_train(seed, RECORD))
     lr = LinearRegression(maxIter=20, elasticNetParam=0.8, fitIntercept=True, labelCol=prep.LABEL, featuresCol="features")
@@ -285,29 +267,6 @@ def fit_linear_max_iter_20(spark: SparkSession, data_dir: str, seed: int = 0) ->
     )
 
 
-def elastic_net_fit(spark: SparkSession, data_dir: str, seed: int = 0, reg_param: float = 0.1, elastic_net: float = 0.8) -> DataFrame:
-    """Penalised least-squares weights with the original mixing parameter."""
-    md = model_data(spark, data_dir)
-    stats = _train_stats(md, seed)
-    p = len(md.features)
-    fit = linalg.elastic_net(stats.train, list(range(p)), p, reg_param, elastic_net)
-    return spark.createDataFrame(_coefficient_rows(fit, md.features), COEF_SCHEMA)
-
-
-def regularization_path(spark: SparkSession, data_dir: str, seed: int = 0, reg_params=(0.001, 0.01, 0.1, 1.0), elastic_net: float = 0.8) -> DataFrame:
-    """Training and test error as the elastic-net penalty grows, from one pass."""
-    md = model_data(spark, data_dir)
-    stats = _train_stats(md, seed)
-    p = len(md.features)
-    rows = []
-    for lam in reg_params:
-        fit = linalg.elastic_net(stats.train, list(range(p)), p, lam, elastic_net)
-        _, tr, te = ex.score_split(stats, p, "raw", None, fit)
-        nonzero = int((np.abs(fit.extra["beta"]) > 1e-6).sum())
-        rows.append((float(lam), tr, te, nonzero))
-    return spark.createDataFrame(rows, "reg_param double, train_rmse double, test_rmse double, nonzero int")
-
-
 STANDARD_VARIANTS = (("raw", None), ("scaled", None), ("pca", 3))
 
 
@@ -382,15 +341,15 @@ def ml_pipeline_trial(spark: SparkSession, data_dir: str, seed: int = 0, k: int
     moment-based fits; the pipeline's solver is capped at 20 iterations, so on
     collinear features its errors can sit slightly above the exact ones.
     """
-    from regresskit.operators import ml_pipeline
-
     md = model_data(spark, data_dir, materialize_input=True)
     train = md.data.where(is_train(seed, RECORD))
     test = md.data.where(~is_train(seed, RECORD))
     exact = {r.variant: r for r in ex.compare_variants(md.data, md.features, md.label, STANDARD_VARIANTS, [seed], RECORD)}
     rows = []
     for variant, kk in STANDARD_VARIANTS:
-        _, tr, te = ml_pipeline.pipeline_trial(train, test, md.features, md.label, variant, kk or k)
+        _, tr, te = ml_pipeline.pipeline_trial(
+            train, test, md.features, md.label, ml_pipeline.build_pipeline(md.features, md.label, variant, kk or k)
+        )
         e = exact[variant]
         rows.append((variant, kk, seed, tr, te, e.train_rmse, e.test_rmse))
     return spark.createDataFrame(

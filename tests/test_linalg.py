@@ -89,35 +89,3 @@ def test_constant_column_standardises_to_zero():
     assert st.sd[0] == pytest.approx(1.290994, abs=1e-6)
     comp = linalg.principal_components(m, [0, 1])
     assert comp.trace == pytest.approx(1.0)
-
-
-def test_elastic_net_one_feature_closed_form():
-    rng = np.random.default_rng(3)
-    x = rng.normal(2.0, 3.0, 200)
-    y = 0.7 * x + rng.normal(0, 1.0, 200)
-    m = moments_of(np.column_stack([x, y]))
-    lam, alpha = 0.1, 0.8
-    fit = linalg.elastic_net(m, [0], 1, lam, alpha)
-    sx, sy = x.std(), y.std()
-    r = np.corrcoef(x, y)[0, 1]
-    slope = np.sign(r) * max(abs(r) - lam * alpha / sy, 0) / (1 + lam * (1 - alpha) / sy) * sy / sx
-    assert fit.weights[0] == pytest.approx(slope, rel=1e-10)
-    assert fit.intercept == pytest.approx(y.mean() - slope * x.mean(), rel=1e-10)
-
-
-def test_elastic_net_optimality_on_collinear_design():
-    x, y = design()
-    m = moments_of(np.column_stack([x, y]))
-    p = x.shape[1]
-    lam, alpha = 0.05, 0.8
-    fit = linalg.elastic_net(m, list(range(p)), p, lam, alpha)
-    beta = fit.extra["beta"]
-    n = len(x)
-    d = x.std(0)
-    z = (x - x.mean(0)) / d
-    v = (y - y.mean()) / y.std()
-    grad = z.T @ (v - z @ beta) / n - lam * (1 - alpha) / y.std() * beta
-    l1 = lam * alpha / y.std()
-    active = np.abs(beta) > 0
-    np.testing.assert_allclose(grad[active], l1 * np.sign(beta[active]), atol=1e-8)
-    assert np.all(np.abs(grad[~active]) <= l1 + 1e-8)

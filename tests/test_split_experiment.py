@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from regresskit.functions.columns import split_u
-from regresskit.operators import linalg
+from regresskit.operators import linalg, ml_pipeline
 from regresskit.operators.text_stats import DOC_FEATURES, DOC_LABEL, doc_features
 from regresskit.plans import experiment as ex
 from regresskit.plans.article_data import model_data
+from regresskit.plans.penalised import fit_elastic_net
 
 
 def python_u(seed, key):
@@ -60,8 +61,8 @@ def test_document_pca_and_two_feature_cases(docs):
     assert (r2.train_rmse, r2.test_rmse) == (pytest.approx(0.106000, abs=1e-6), pytest.approx(0.109626, abs=1e-6))
     k1 = ex.holdout_trial(docs, two, DOC_LABEL, 0, "pca", 1, "doc_id")
     assert k1.train_rmse == pytest.approx(0.637847, abs=1e-6)
-    one = ex.split_stats(docs, DOC_FEATURES[:1], DOC_LABEL, [0], "doc_id")[0]
-    en = linalg.elastic_net(one.train, [0], 1, 0.1, 0.8)
+    train = docs.where(split_u(0, "doc_id") < 0.7)
+    en = fit_elastic_net(ml_pipeline.assembled(train, DOC_FEATURES[:1], [DOC_LABEL]), DOC_LABEL, 0.1)
     assert (en.weights[0], en.intercept) == (pytest.approx(0.914039, abs=1e-6), pytest.approx(2.292314, abs=1e-6))
     runs = ex.repeated_holdout(docs, two, DOC_LABEL, range(10), "raw", None, "doc_id")
     tests = [t.test_rmse for t in runs]
@@ -115,12 +116,12 @@ def test_article_trial_matches_numpy_on_collected_rows(spark, sf0001):
 
 
 def test_spark_ml_pipeline_agrees_with_moment_fits(docs):
-    from regresskit.operators import ml_pipeline
-
     train = docs.where(split_u(0, "doc_id") < 0.7)
     test = docs.where(split_u(0, "doc_id") >= 0.7)
     for variant, k in (("raw", None), ("scaled", None), ("pca", 3)):
-        model, tr, te = ml_pipeline.pipeline_trial(train, test, DOC_FEATURES, DOC_LABEL, variant, k or 3)
+        model, tr, te = ml_pipeline.pipeline_trial(
+            train, test, DOC_FEATURES, DOC_LABEL, ml_pipeline.build_pipeline(DOC_FEATURES, DOC_LABEL, variant, k or 3)
+        )
         exact = ex.holdout_trial(docs, DOC_FEATURES, DOC_LABEL, 0, variant, k, "doc_id")
         assert tr == pytest.approx(exact.train_rmse, rel=1e-8)
         assert te == pytest.approx(exact.test_rmse, rel=1e-8)
