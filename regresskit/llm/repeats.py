@@ -33,6 +33,8 @@ STRIDE = 8
 PIECE = 1 << 20
 #: Bytes of segments in one shard, and in one index.
 SHARD_BYTES, INDEX_BYTES = 1 << 19, 1 << 21
+#: Segments that a task sends on together.
+BATCH_ROWS = 1 << 14
 
 
 def segments(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -165,13 +167,27 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "name", "start", "length", "hash", "periodic"]
+        held: list[tuple] = []
+
+        def found() -> pa.RecordBatch:
+            owners, *columns = zip(*held, strict=True)
+            files, starts, lengths, hashes, periodic = (np.concatenate(c) for c in columns)
+            owner = pa.array(owners, pa.binary()).take(pa.array(np.repeat(np.arange(len(held)), [len(h[1]) for h in held])))
+            values = [files.view(np.int64), owner, starts, lengths, hashes.view(np.int64), periodic]
+            return pa.RecordBatch.from_arrays([v if v is owner else pa.array(v) for v in values], names)
+
+        rows = 0
         for batch in batches:
             for name, text in zip(batch.column("_name"), batch.column("_text"), strict=True):
-                for files, *places, hashes, periodic in segments(np.frombuffer(text.as_py().encode(), np.uint8)):
-                    same = pa.array([name.as_py()] * len(files), pa.binary())
-                    files, hashes = files.view(np.int64), hashes.view(np.int64)
-                    columns = [pa.array(files), same, *map(pa.array, (*places, hashes, periodic))]
-                    yield pa.RecordBatch.from_arrays(columns, names)
+                for part in segments(np.frombuffer(text.as_py().encode(), np.uint8)):
+                    held.append((name.as_py(), *part))
+                    rows += len(part[0])
+                    if rows >= BATCH_ROWS:
+                        yield found()
+                        held.clear()
+                        rows = 0
+        if held:
+            yield found()
 
     pieces = materialize(
         texts.mapInArrow(cut, "file long, name binary, start long, length long, hash long, periodic boolean"),
@@ -226,7 +242,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         if rows:
             yield found()
 
-    one_each = texts.join(wanted, F.col("_name") == F.col("name")).dropDuplicates(["name"]).select("_text", "_wanted")
+    one_each = texts.dropDuplicates(["_name"]).join(wanted, F.col("_name") == F.col("name")).select("_text", "_wanted")
     fetched = one_each.mapInArrow(fetch, "file long, hash long, bytes binary")
     compared = fetched.repartition("file").sortWithinPartitions("file").mapInArrow(
         compare, "file long, hash long, _from long, _to long"
