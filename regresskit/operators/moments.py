@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regresskit.functions.columns import col, nan_to_null
-from regresskit.session import materialize
+from regresskit.session import stored
 
 # Per-task partial rows merged by one task when combining: a tree level that
 # keeps the final shuffle at tasks / FOLD rows per group.
@@ -156,7 +156,11 @@ def _merge_across_tasks(parts: DataFrame, p: int) -> dict[int, tuple[float, np.n
     group mean. Both steps read only the small table of per-task rows, which
     is written once (so the data pass runs once) and read twice.
     """
-    parts = materialize(parts, "moment-partials")
+    with stored(parts, "moment-partials") as parts:
+        return _merge_stored(parts, p)
+
+
+def _merge_stored(parts: DataFrame, p: int) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     means = (
         parts.select("slot", "n", F.posexplode("mean").alias("i", "v"))
         .groupBy("slot", "i")
@@ -333,19 +337,19 @@ def pairwise_moments(
     size = p * p if target is None else p
     values = [nan_to_null(c).alias(f"x{i}") for i, c in enumerate(cols)]
     parts = df.select(*values).mapInPandas(_pairwise_partials(p, target), "slot int, stats array<double>")
-    parts = materialize(parts, "pair-partials")
-    n_parts = parts.rdd.getNumPartitions()
-    folded = parts.coalesce(max(1, -(-n_parts // FOLD)))
-    first = _reduce(folded.mapInPandas(_pair_means(size), "slot int, stats array<double>")).get(0)
-    if first is None:
-        first = np.zeros(3 * size)
-    n = first[:size]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        big_u = np.where(n > 0, first[size : 2 * size] / n, 0.0)
-        big_v = np.where(n > 0, first[2 * size :] / n, 0.0)
-    second = _reduce(folded.mapInPandas(_pair_recentre(size, big_u, big_v), "slot int, stats array<double>")).get(0)
-    if second is None:
-        second = np.zeros(size)
+    with stored(parts, "pair-partials") as parts:
+        n_parts = parts.rdd.getNumPartitions()
+        folded = parts.coalesce(max(1, -(-n_parts // FOLD)))
+        first = _reduce(folded.mapInPandas(_pair_means(size), "slot int, stats array<double>")).get(0)
+        if first is None:
+            first = np.zeros(3 * size)
+        n = first[:size]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            big_u = np.where(n > 0, first[size : 2 * size] / n, 0.0)
+            big_v = np.where(n > 0, first[2 * size :] / n, 0.0)
+        second = _reduce(folded.mapInPandas(_pair_recentre(size, big_u, big_v), "slot int, stats array<double>")).get(0)
+        if second is None:
+            second = np.zeros(size)
     with np.errstate(invalid="ignore", divide="ignore"):
         c = second / (n - 1)
     if target is None:

@@ -99,23 +99,6 @@ def profile(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int =
     return spark.createDataFrame(rows, schema)
 
 
-def describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, stddev, min and max as rows of a (summary, columns...) table."""
-    parts = []
-    for stat, fn in (
-        ("count", F.count),
-        ("mean", F.avg),
-        ("stddev", F.stddev_samp),
-        ("min", F.min),
-        ("max", F.max),
-    ):
-        parts.append(df.agg(*[fn(nan_to_null(c)).cast("double").alias(c) for c in cols]).select(F.lit(stat).alias("summary"), *cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def covariance_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Sample covariance of every ordered pair of columns over pairwise-complete rows.
 

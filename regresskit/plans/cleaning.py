@@ -7,6 +7,8 @@ counted once wherever a job works per record.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -239,7 +241,18 @@ def grouped_split_sizes(spark: SparkSession, data_dir: str, seeds=SEEDS) -> Data
     )
 
 
-def unkeyed_random_split(spark: SparkSession, data_dir: str, seeds=SEEDS, weights=(0.7, 0.3)) -> DataFrame:
+def random_sides(rows: DataFrame, seeds: Iterable[int], train_share: float) -> DataFrame:
+    """(seed, columns of ``rows``, side): ``randomSplit`` under several seeds, in one scan.
+
+    Like ``randomSplit`` it draws one number per row, with the rows of each
+    partition sorted so that a repeated task draws alike.
+    """
+    sides = [F.struct(F.lit(s).cast("int").alias("seed"), F.when(F.rand(s) < train_share, "train").otherwise("test").alias("side")) for s in seeds]
+    drawn = rows.sortWithinPartitions(*rows.columns).withColumn("_sides", F.array(*sides))
+    return drawn.select(*rows.columns, F.inline("_sides")).select("seed", *rows.columns, "side")
+
+
+def unkeyed_random_split(spark: SparkSession, data_dir: str, seeds=SEEDS, train_share: float = 0.7) -> DataFrame:
     """The original job's keyless ``randomSplit`` of the clean records.
 
     Sides are seeded but depend on how the rows are partitioned, so the
@@ -247,13 +260,4 @@ def unkeyed_random_split(spark: SparkSession, data_dir: str, seeds=SEEDS, weight
     the repeatable one. One row per (seed, record_id) with its side.
     """
     valid = materialize(prep.valid_articles(articles(spark, data_dir)).select(prep.RECORD_KEY), "split-input")
-    parts = []
-    for s in seeds:
-        train, test = valid.randomSplit(list(weights), seed=s)
-        parts.append(train.select(F.lit(s).alias("seed"), prep.RECORD_KEY, F.lit("train").alias("side")))
-        parts.append(test.select(F.lit(s).alias("seed"), prep.RECORD_KEY, F.lit("test").alias("side")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("seed").cast("int"), prep.RECORD_KEY, "side")
-
+    return random_sides(valid, seeds, train_share)

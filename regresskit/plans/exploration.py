@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from regresskit.operators import prepare as prep
 from regresskit.operators import stats
 from regresskit.plans.article_data import articles, measure_columns
-from regresskit.session import materialize, scratch_path
+from regresskit.session import scratch_path, stored
 from regresskit.sources.tables import read_table
 
 EMBEDDING_DIMS = 64
@@ -27,14 +27,15 @@ def _records(spark: SparkSession, data_dir: str):
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact profile (count, mean, stddev, min, quartiles, max) of every numeric column."""
     src, records, cols = _records(spark, data_dir)
-    records = materialize(records.select(*cols), "profile-input")
-    return stats.profile(records, cols, exact=True)
+    with stored(records.select(*cols), "profile-input") as rows:
+        return stats.profile(rows, cols, exact=True)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile with sketch-based quartiles (rank error at most 0.01% of count)."""
     src, records, cols = _records(spark, data_dir)
-    return stats.profile(records.select(*cols), cols, exact=False)
+    with stored(records.select(*cols), "profile-input") as rows:
+        return stats.profile(rows, cols, exact=False)
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,10 @@ def eda_report(src: DataFrame) -> DataFrame:
     The de-duplicated numeric records are written once and every part reads
     them, so the de-duplication shuffle runs a single time.
     """
-    spark = src.sparkSession
     cols = measure_columns(src)
-    records = materialize(prep.dedupe_records(src).select(*cols), "eda-input")
+    with stored(prep.dedupe_records(src).select(*cols), "eda-input") as records:
+        prof = stats.profile(records, cols, exact=True)
+        cov = stats.covariance_matrix(records, cols)
     shape = stats.table_shape(src, [("n_records", prep.RECORD_KEY), ("n_articles", prep.ARTICLE_KEY)])
     shape_rows = shape.select(
         F.inline(
@@ -98,13 +100,11 @@ def eda_report(src: DataFrame) -> DataFrame:
         F.lit("shape").alias("section"), F.lit(None).cast("string").alias("column_a"),
         F.lit(None).cast("string").alias("column_b"), "statistic", "value",
     )
-    prof = stats.profile(records, cols, exact=True)
     names = ["count", "mean", "stddev", "min", "q25", "q50", "q75", "max"]
     prof_rows = prof.select(
         "column",
         F.inline(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in names])),
     ).select(F.lit("profile").alias("section"), F.col("column").alias("column_a"), F.lit(None).cast("string").alias("column_b"), "statistic", "value")
-    cov = stats.covariance_matrix(records, cols)
     cov_rows = cov.select(F.lit("covariance").alias("section"), "column_a", "column_b", F.lit("cov").alias("statistic"), F.col("cov").alias("value"))
     label_cov = cov.where(F.col("column_b") == prep.SHARES).select(F.col("column_a").alias("column"), "cov")
     best = stats.min_abs_covariance(stats.abs_covariance(label_cov))

@@ -13,7 +13,7 @@ from regresskit.operators import ml_pipeline
 from regresskit.operators import prepare as prep
 from regresskit.plans.article_data import articles, model_data
 from regresskit.plans.experiment import DEFAULT_SEEDS
-from regresskit.session import materialize
+from regresskit.session import stored
 
 
 def side_figures(scored: DataFrame, seed: int, key: str, **figures: Column) -> dict[str, dict]:
@@ -86,18 +86,18 @@ def glm_repeated_holdout(
     clean = prep.dedupe_records(source).where(prep.valid_condition(features)).select(
         prep.RECORD_KEY, *map(col, features), prep.SHARES, safe_log(prep.SHARES).alias(prep.LABEL)
     )
-    rows = materialize(clean.withColumn(label, F.col(label).cast("double")), "glm-input")
     y, mean = F.col(label), F.col("prediction")
     error = y - mean if label == prep.LABEL else F.ln(y) - F.ln(mean)
     results = []
-    for seed in seeds:
-        model = ml_pipeline.fit_glm(rows.where(is_train(seed, prep.RECORD_KEY)), features, label, family, link)
-        scored = model.transform(ml_pipeline.aliased(rows, features, [prep.RECORD_KEY, label]))
-        found = side_figures(
-            scored, seed, prep.RECORD_KEY,
-            deviance=F.avg(unit_deviance(family, y, mean)), ln_rmse=F.sqrt(F.avg(error * error)),
-        )
-        results.append((seed, *[found[side][figure] for figure in ("n", "deviance", "ln_rmse") for side in ("train", "test")]))
+    with stored(clean.withColumn(label, F.col(label).cast("double")), "glm-input") as rows:
+        for seed in seeds:
+            model = ml_pipeline.fit_glm(rows.where(is_train(seed, prep.RECORD_KEY)), features, label, family, link)
+            scored = model.transform(ml_pipeline.aliased(rows, features, [prep.RECORD_KEY, label]))
+            found = side_figures(
+                scored, seed, prep.RECORD_KEY,
+                deviance=F.avg(unit_deviance(family, y, mean)), ln_rmse=F.sqrt(F.avg(error * error)),
+            )
+            results.append((seed, *[found[side][figure] for figure in ("n", "deviance", "ln_rmse") for side in ("train", "test")]))
     return spark.createDataFrame(
         results,
         "seed int, n_train bigint, n_test bigint, train_deviance double, test_deviance double, "

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +54,19 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def stored(df: DataFrame, name: str = "table") -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, which removes the files when it ends.
+
+    For inputs that are read several times but that no returned DataFrame reads.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -33,12 +33,14 @@ from regresskit.plans.article_data import measure_columns
 from regresskit.sources import exports
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files that one micro-batch reads at most, so that a backlog is worked off in parts.
+BATCH_FILES = 1000
+
+
+def read_stream(spark: SparkSession, path: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """A file stream over a Parquet folder, or over one Parquet file in a folder."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_files)
     fs, hpath, _ = state_table._fs(spark, path)
     if fs.isFile(hpath):
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -59,26 +61,26 @@ def dedupe_stream(stream: DataFrame, key: str = prep.RECORD_KEY) -> DataFrame:
     return stream.dropDuplicates([key])
 
 
-def dedupe_records_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> str:
-    out = dedupe_stream(read_stream(spark, source))
+def dedupe_records_stream(spark: SparkSession, source: str, output: str, checkpoint: str, batch_files: int = BATCH_FILES) -> str:
+    out = dedupe_stream(read_stream(spark, source, batch_files))
     run(out.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint))
     return output
 
 
-def latest_article_state_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str) -> str:
+def latest_article_state_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str, batch_files: int = BATCH_FILES) -> str:
     """Upsert each micro-batch into the keyed latest-crawl table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         state_table.merge_batch(batch, table_root, f"{batch_id:012d}")
 
-    run(read_stream(spark, source).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    run(read_stream(spark, source, batch_files).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return table_root
 
 
-def score_fresh_stream(spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str) -> str:
+def score_fresh_stream(spark: SparkSession, source: str, model_path: str, output: str, checkpoint: str, batch_files: int = BATCH_FILES) -> str:
     """Score fresh articles with a model fitted in batch, each fresh_id once."""
     fit, features = scoring.load_model(spark, model_path)
-    fresh = dedupe_stream(read_stream(spark, source), scoring.FRESH_KEY)
+    fresh = dedupe_stream(read_stream(spark, source, batch_files), scoring.FRESH_KEY)
     scored = scoring.score(fresh, fit, features)
     run(scored.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint))
     return output
@@ -90,7 +92,7 @@ def saved_header(spark: SparkSession, output_root: str) -> list[str] | None:
     return [r["name"] for r in spark.read.parquet(parts[0]).orderBy("position").collect()] if parts else None
 
 
-def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, names: list[str] | None = None) -> dict[str, str]:
+def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, names: list[str] | None = None, batch_files: int = BATCH_FILES) -> dict[str, str]:
     """Parse export lines as they arrive; keep each distinct data line at its first position.
 
     Each micro-batch writes its quarantined lines, and merges its data lines
@@ -121,7 +123,7 @@ def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, ch
         data = classified.where(F.col("kind") == "data").select("text", "file_name", "line_no")
         state_table.merge_batch(data, paths["typed"] + "_lines", tag, key="text", order=("file_name", "line_no"), smallest=True)
 
-    run(read_stream(spark, source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
+    run(read_stream(spark, source, batch_files).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
     if header["names"] is None:
         raise ValueError("the stream carried no header line")
     paths["names"] = header["names"]
@@ -176,16 +178,16 @@ def running_label_covariance(stream: DataFrame, cols: list[str], label: str) ->
     return long.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"))
 
 
-def running_profile_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str) -> str:
-    stream = read_stream(spark, source)
+def running_profile_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, batch_files: int = BATCH_FILES) -> str:
+    stream = read_stream(spark, source, batch_files)
     cols = measure_columns(stream)
     agg = running_profile(dedupe_stream(stream), cols)
     run(agg.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(output_root)).option("checkpointLocation", checkpoint))
     return output_root
 
 
-def label_covariance_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str) -> str:
-    stream = read_stream(spark, source)
+def label_covariance_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, batch_files: int = BATCH_FILES) -> str:
+    stream = read_stream(spark, source, batch_files)
     cols = measure_columns(stream)
     agg = running_label_covariance(dedupe_stream(stream), cols, prep.SHARES)
     run(agg.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(output_root)).option("checkpointLocation", checkpoint))

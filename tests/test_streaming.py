@@ -28,7 +28,7 @@ def test_dedupe_stream_restarts_without_repeats(spark, odd_dir, tmp_dir):
     stream = jobs.read_stream(spark, f"{folder}/part-00[12]")
     jobs.run(jobs.dedupe_stream(stream).writeStream.format("parquet").option("path", out).option("checkpointLocation", cp))
     first = spark.read.parquet(out).count()
-    stream = jobs.read_stream(spark, f"{folder}/part-*", max_files_per_trigger=1)
+    stream = jobs.read_stream(spark, f"{folder}/part-*", batch_files=1)
     jobs.run(jobs.dedupe_stream(stream).writeStream.format("parquet").option("path", out).option("checkpointLocation", cp))
     got = spark.read.parquet(out)
     assert got.count() > first
