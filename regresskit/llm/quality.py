@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regresskit.llm.rows import held_out, labelled_sample, text_of
+from regresskit.llm.rows import held_out, labelled_sample, sample_weights, text_of
 from regresskit.session import materialize
 
 #: Labelled documents of each class that the model is fitted on, at most.
@@ -119,8 +119,9 @@ def stats_matrix(batch: pa.RecordBatch) -> np.ndarray:
 def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on a sample of ``labels.quality`` with at most TRAINING_ROWS documents of each class.
 
-    ``stats`` has doc_id and _stats. Held-out ids are never used. Classes count with
-    their share among all labels. Without labelled documents every score is near 0.5.
+    ``stats`` has doc_id and _stats. Held-out ids are never used. Sampled rows are
+    weighted so that classes count with their share among all labels, and a score means
+    the same on a corpus of any size. Without labelled documents every score is near 0.5.
     """
     sample = labelled_sample(labels, "quality", TRAINING_ROWS)
     rows = materialize(
@@ -138,11 +139,14 @@ def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel:
         np.array(moments[:N_STATISTICS]), np.maximum(moments[N_STATISTICS:], 1e-3), np.zeros(FEATURES + 1)
     )
 
+    weights = np.array(sample_weights(labels, "quality", TRAINING_ROWS))
+
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
         for batch in batches:
             x = model.features(stats_matrix(batch))
-            total += x.T @ np.column_stack([x, batch.column("_label").to_numpy(zero_copy_only=False)])
+            label = batch.column("_label").to_numpy(zero_copy_only=False)
+            total += (x * weights[label][:, None]).T @ np.column_stack([x, label])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
 
     sums = sum(np.frombuffer(r.sums) for r in fitted.mapInArrow(equations, "sums binary").toLocalIterator())
@@ -153,7 +157,8 @@ def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel:
     scored = rows.filter("_later").mapInArrow(with_scores(model.raw, ["_label"]), "_label int, score double")
     if scored.isEmpty():
         return model
-    steps = IsotonicRegression(featuresCol="score", labelCol="_label").fit(scored)
+    scored = scored.withColumn("_weight", F.when(F.col("_label") == 1, float(weights[1])).otherwise(float(weights[0])))
+    steps = IsotonicRegression(featuresCol="score", labelCol="_label", weightCol="_weight").fit(scored)
     model.steps = (steps.boundaries.toArray(), steps.predictions.toArray())
     return model
 

@@ -27,16 +27,26 @@ def keep_rows(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> Dat
     return docs.join(wanted, F.col(f"`{id_column}`").eqNullSafe(F.col("_wanted")), "left_semi")
 
 
+def labelled_ids(labels: DataFrame, label: str, id_column: str = "doc_id") -> DataFrame:
+    """(_labelled, _label): the distinct ids of the classes 0 and 1 that are neither null nor held out."""
+    ids = labels.filter(F.col(f"`{id_column}`").isNotNull() & ~held_out(id_column)).select(
+        F.col(f"`{id_column}`").alias("_labelled"), F.col(f"`{label}`").cast("int").alias("_label")
+    )
+    return ids.filter(F.col("_label").isin(0, 1)).distinct()
+
+
 def labelled_sample(labels: DataFrame, label: str, rows: int, id_column: str = "doc_id") -> DataFrame:
     """(_labelled, _label): at most ``rows`` ids of each class 0 and 1, none of them held out.
 
     Takes the ids with the smallest hashes, so the sample does not depend on how the
     table is stored. Null ids and other labels are left out, and an id counts once.
     """
-    ids = labels.filter(F.col(f"`{id_column}`").isNotNull() & ~held_out(id_column)).select(
-        F.col(f"`{id_column}`").alias("_labelled"), F.col(f"`{label}`").cast("int").alias("_label")
-    )
-    classes = [
-        ids.filter(F.col("_label") == c).distinct().orderBy(F.xxhash64("_labelled"), "_labelled").limit(rows) for c in (0, 1)
-    ]
+    ids = labelled_ids(labels, label, id_column)
+    classes = [ids.filter(F.col("_label") == c).orderBy(F.xxhash64("_labelled"), "_labelled").limit(rows) for c in (0, 1)]
     return classes[0].unionByName(classes[1]).dropDuplicates(["_labelled"])
+
+
+def sample_weights(labels: DataFrame, label: str, rows: int, id_column: str = "doc_id") -> list[float]:
+    """For classes 0 and 1, how many labelled ids each id in a ``labelled_sample`` of ``rows`` stands for."""
+    sizes = {r["_label"]: r["count"] for r in labelled_ids(labels, label, id_column).groupBy("_label").count().collect()}
+    return [max(sizes.get(c, 0) / rows, 1.0) for c in (0, 1)]

@@ -54,6 +54,14 @@ def test_quality(score):
     check(score("quality", rows, ODD), rows, 0.5)
 
 
+def test_quality_keeps_class_shares_when_both_classes_are_sampled(score, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 200)
+    rng = random.Random(5)
+    rows = [(i, t, int(rng.random() < 0.85)) for i, t, _ in corpus(2700, lambda words, rng: words)]
+    got = score("quality", rows)
+    assert abs(sum(r.score for r in got) / len(got) - 0.85) < 0.1
+
+
 def test_toxicity_finds_unseen_misspellings(score):
     def insult(words, rng):
         return [*words, rng.choice(RUDE)]
