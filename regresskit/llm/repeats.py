@@ -8,6 +8,9 @@ each shard of segments gets a suffix order and its Burrows-Wheeler transform, an
 transforms are merged by refining their interleaving ``STRIDE`` bytes at a time. The
 refinement also tells which suffixes agree in their first ``SPAN`` bytes, so shards
 are never sorted again and the repeated windows can be read off.
+
+A common line puts very many different segments under one hash. Where they exceed an
+index, they are cut and filed again by longer strings, which reach beyond the line.
 """
 
 from __future__ import annotations
@@ -25,30 +28,34 @@ from regresskit.llm.hashing import prefix_hashes, span_hashes
 from regresskit.llm.rows import text_of
 from regresskit.session import materialize
 
-#: Bytes that must repeat, and bytes of the short strings that file a window.
-SPAN, PART = 200, 32
+#: Bytes that must repeat.
+SPAN = 200
+#: Bytes of the short strings that file a window, and of those that file it again where
+#: an index would grow too large. The last are whole windows, so filing always ends.
+PARTS = (32, 64, 128, SPAN)
 #: Bytes that one round of a merge compares. SPAN is a multiple of it.
 STRIDE = 8
 #: Windows of a long text that are cut into segments together.
 PIECE = 1 << 20
-#: Bytes of segments in one shard, and in one index.
+#: Bytes of segments in one shard, and in one index before and in its last file.
 SHARD_BYTES, INDEX_BYTES = 1 << 19, 1 << 21
 #: Segments that a task sends on together.
 BATCH_ROWS = 1 << 14
 
 
-def segments(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def segments(data: np.ndarray, part: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(files, starts, lengths, hashes, periodic) of the segments of a text of at least SPAN bytes.
 
+    Windows are filed by the smallest hash of their strings of ``part`` bytes.
     Windows of one segment can only be equal if its text is periodic. The hash that
     files them then occurs before the segment's last window begins.
     """
     for begin in range(0, len(data) - SPAN + 1, PIECE):
         piece = data[begin : begin + PIECE + SPAN - 1]
         prefixes = prefix_hashes(piece)
-        at = np.arange(len(piece) - PART + 1)
-        hashes = span_hashes(prefixes, at, at + PART)
-        files = sliding_minimum(hashes, SPAN - PART + 1)
+        at = np.arange(len(piece) - part + 1)
+        hashes = span_hashes(prefixes, at, at + part)
+        files = sliding_minimum(hashes, SPAN - part + 1)
         starts = np.flatnonzero(np.append(True, files[1:] != files[:-1]))
         ends = np.append(starts[1:], len(files)) + SPAN - 1
         early = hashes[: len(files)] == files
@@ -162,8 +169,12 @@ def batch_of(names: list[str], kinds: list[pa.DataType], columns: list) -> pa.Re
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(name, start, end): byte ranges that repeated windows cover, by text. ``texts`` has _name and _text."""
+def repeated_spans(texts: DataFrame, parts: tuple[int, ...] = PARTS) -> DataFrame:
+    """(name, start, end): byte ranges that repeated windows cover, by text.
+
+    ``texts`` has the binary columns _name and _text. Windows are filed by strings of
+    ``parts[0]`` bytes, and those of too large files again by the next length.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "name", "start", "length", "hash", "periodic"]
@@ -179,9 +190,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         rows = 0
         for batch in batches:
             for name, text in zip(batch.column("_name"), batch.column("_text"), strict=True):
-                for part in segments(np.frombuffer(text.as_py().encode(), np.uint8)):
-                    held.append((name.as_py(), *part))
-                    rows += len(part[0])
+                for found_here in segments(np.frombuffer(text.as_py(), np.uint8), parts[0]):
+                    held.append((name.as_py(), *found_here))
+                    rows += len(found_here[0])
                     if rows >= BATCH_ROWS:
                         yield found()
                         held.clear()
@@ -193,6 +204,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         texts.mapInArrow(cut, "file long, name binary, start long, length long, hash long, periodic boolean"),
         "text-segments",
     )
+    end = (F.col("start") + F.col("length")).alias("end")
+    if parts[0] == SPAN:  # all windows of a file are equal
+        windows = pieces.groupBy("file").agg(F.sum(F.col("length") - (SPAN - 1)).alias("windows"))
+        return pieces.join(windows.filter("windows > 1"), "file").select("name", "start", end)
+
     kinds = (
         pieces.groupBy("file", "hash")
         .agg(
@@ -203,24 +219,29 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     filed = (
         kinds.groupBy("file")
-        .agg(F.sum("times").alias("all"), F.count(F.lit(1)).alias("kinds"), F.max("periodic").alias("any_periodic"))
+        .agg(
+            F.sum("times").alias("all"),
+            F.count(F.lit(1)).alias("kinds"),
+            F.max("periodic").alias("any_periodic"),
+            (F.sum("one.length") > INDEX_BYTES).alias("large"),
+        )
         .filter("all > 1 or any_periodic")
     )
     kinds = materialize(kinds.join(filed, "file"), "segment-kinds")
     whole = pieces.join(kinds.filter("times > 1").select("file", "hash"), ["file", "hash"])
-    covered = whole.select("name", "start", (F.col("start") + F.col("length")).alias("end"))
+    covered = whole.select("name", "start", end)
 
     # Segments that occur once can still share windows with others; one text of each kind is fetched for that.
-    wanted = kinds.filter("kinds > 1 or periodic").select("one.*", "file", "hash")
-    wanted = wanted.groupBy("name").agg(F.collect_list(F.struct("start", "length", "file", "hash")).alias("_wanted"))
+    wanted = kinds.filter("kinds > 1 or periodic").select("one.*", "file", "hash", "large")
+    wanted = wanted.groupBy("name").agg(F.collect_list(F.struct("start", "length", "file", "hash", "large")).alias("_wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, places in zip(batch.column("_text"), batch.column("_wanted"), strict=True):
-                data, rows = text.as_py().encode(), places.as_py()
-                columns = [[p["file"] for p in rows], [p["hash"] for p in rows],
+                data, rows = text.as_py(), places.as_py()
+                columns = [*([p[name] for p in rows] for name in ("file", "hash", "large")),
                            [data[p["start"] : p["start"] + p["length"]] for p in rows]]
-                yield batch_of(["file", "hash", "bytes"], [pa.int64(), pa.int64(), pa.binary()], columns)
+                yield batch_of(["file", "hash", "large", "bytes"], [pa.int64(), pa.int64(), pa.bool_(), pa.binary()], columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -243,14 +264,28 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             yield found()
 
     one_each = texts.dropDuplicates(["_name"]).join(wanted, F.col("_name") == F.col("name")).select("_text", "_wanted")
-    fetched = one_each.mapInArrow(fetch, "file long, hash long, bytes binary")
-    compared = fetched.repartition("file").sortWithinPartitions("file").mapInArrow(
+    fetched = one_each.mapInArrow(fetch, "file long, hash long, large boolean, bytes binary")
+    any_large = not kinds.filter("large").isEmpty()
+    if any_large:
+        fetched = materialize(fetched, "segment-texts")
+    small = fetched.filter("not large").select("file", "hash", "bytes")
+    compared = small.repartition("file").sortWithinPartitions("file").mapInArrow(
         compare, "file long, hash long, _from long, _to long"
     )
-    parts = pieces.join(materialize(compared, "repeated-parts"), ["file", "hash"]).select(
+    if any_large:
+        segment = F.concat_ws(" ", "file", "hash").cast("binary").alias("_name")
+        again = repeated_spans(fetched.filter("large").select(segment, F.col("bytes").alias("_text")), parts[1:])
+        keys = F.split(F.col("name").cast("string"), " ")
+        compared = compared.unionByName(
+            again.select(
+                keys[0].cast("long").alias("file"), keys[1].cast("long").alias("hash"),
+                F.col("start").alias("_from"), F.col("end").alias("_to"),
+            )
+        )
+    within = pieces.join(materialize(compared, "repeated-parts"), ["file", "hash"]).select(
         "name", (F.col("start") + F.col("_from")).alias("start"), (F.col("start") + F.col("_to")).alias("end")
     )
-    return covered.unionByName(parts).distinct()
+    return covered.unionByName(within).distinct()
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False) -> DataFrame:
@@ -263,7 +298,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     text = text_of(text_column)
     rows = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.unhex(F.md5(text.cast("binary"))).alias("_name"), text.alias("_text"))
-    found = repeated_spans(rows.filter(F.octet_length("_text") >= SPAN).select("_name", "_text"))
+    found = repeated_spans(rows.filter(F.octet_length("_text") >= SPAN).select("_name", F.col("_text").cast("binary")))
     found = materialize(found.groupBy("name").agg(F.collect_list(F.struct("start", "end")).alias("_spans")), "repeated-spans")
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text

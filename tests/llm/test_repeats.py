@@ -46,5 +46,22 @@ def test_merged_shards_find_repeated_windows(monkeypatch):
     assert [g.tolist() for g in got] == [[seen[t[i : i + SPAN]] > 1 for i in range(len(t) - SPAN + 1)] for t in texts]
 
 
+def test_common_lines_do_not_outgrow_an_index(make_docs, monkeypatch):
+    limit, whole = 6000, repeats.repeated_windows
+
+    def bounded(texts):
+        assert sum(map(len, texts)) <= 2 * limit
+        return whole(texts)
+
+    monkeypatch.setattr(repeats, "INDEX_BYTES", limit)
+    monkeypatch.setattr(repeats, "repeated_windows", bounded)
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdé \n", k=n))
+    lines = [noise(50), noise(120), noise(165)]
+    texts = [noise(rng.randrange(150, 250)) + line + noise(rng.randrange(150, 250)) for line in lines for _ in range(70)]
+    texts += [t[60:] + noise(40) for t in texts[::9]] + [noise(30) + "-" * n + noise(30) for n in range(190, 260)]
+    assert sorted(tuple(r) for r in remove_repeats(make_docs(texts)).collect()) == expected(texts)
+
+
 def test_empty_table(make_docs):
     assert remove_repeats(make_docs([])).count() == 0
