@@ -59,7 +59,8 @@ def scan_secrets(
     Columns: doc_id; n_assign, n_access, n_hex; base_sha256, the digest of the
     spans of these kinds; spans, with the owner-specific opaque strings added;
     n_live and n_examples, the secrets held by one owner and by ``example_owners``
-    or more. Spans are ``kind:start:end`` in code points, ordered by start and kind.
+    or more; live_repositories, how many repositories hold the most widely copied of
+    its live secrets. Spans are ``kind:start:end`` in code points, ordered by start and kind.
 
     An owner is the document's ``source`` by default, and a repository its source
     and language. Null owners count as one owner. Null and empty texts have no
@@ -116,7 +117,7 @@ def scan_secrets(
         .groupBy("_value")
         .agg(F.count(F.lit(1)).alias("_owners"), F.sum("_repositories").alias("_repositories"))
     )
-    live = (F.col("_owners") == 1) & (F.col("_repositories") == 1)
+    live = F.col("_owners") == 1
     span = F.struct("start", "_order", "end", F.concat_ws(":", "kind", "start", "end").alias("span"))
     found = (
         candidates.join(held, "_value")
@@ -127,6 +128,7 @@ def scan_secrets(
             F.sort_array(F.collect_list(span)).alias("_spans"),
             F.sum(live.cast("long")).alias("n_live"),
             F.sum((F.col("_owners") >= example_owners).cast("long")).alias("n_examples"),
+            F.max(F.when(live, F.col("_repositories"))).alias("live_repositories"),
         )
     )
     base = F.filter("_spans", lambda s: s["_order"] <= len(BASE))
@@ -139,6 +141,6 @@ def scan_secrets(
             *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
             F.sha2(F.coalesce(F.array_join(base["span"], ","), F.lit("")), 256).alias("base_sha256"),
             F.coalesce(F.array_join(F.col("_spans.span"), ","), F.lit("")).alias("spans"),
-            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_examples")],
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_examples", "live_repositories")],
         )
     )
