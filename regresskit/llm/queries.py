@@ -19,6 +19,7 @@ from regresskit.llm import (
     toxicity,
     warc,
 )
+from regresskit.llm.filter_audit import audit_filters
 from regresskit.session import scratch_path
 from regresskit.sources.tables import read_table
 
@@ -76,3 +77,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages that occur elsewhere are removed."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the standard filters removes from the documents of a language, in every order."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
