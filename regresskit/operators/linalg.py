@@ -23,8 +23,8 @@ from regresskit.operators.moments import Moments
 # Eigenvalues of a correlation matrix below this fraction of its trace are
 # treated as exact linear dependencies.
 RANK_TOL = 1e-10
-# A column whose standard deviation is below this fraction of its magnitude
-# (or of 1) is treated as constant.
+# A column whose standard deviation is below this fraction of its mean's magnitude
+# is treated as constant, whatever its unit.
 CONSTANT_TOL = 1e-10
 # Loadings below this magnitude are skipped when fixing component signs.
 SIGN_TOL = 1e-6
@@ -66,8 +66,7 @@ def feature_scale(m: Moments, feat: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Sample standard deviations of the features and a mask of non-constant ones."""
     var = np.diag(m.comoment)[feat] / max(m.n - 1, 1)
     sd = np.sqrt(np.maximum(var, 0.0))
-    scale = np.maximum(np.abs(m.mean[feat]), 1.0)
-    live = sd > CONSTANT_TOL * scale
+    live = sd > CONSTANT_TOL * np.abs(m.mean[feat])
     sd = np.where(live, sd, 0.0)
     return sd, live
 
