@@ -30,8 +30,10 @@ RETRIEVED = 0.6
 BLOCK = 4
 #: Terms that together add no more than this to any item are left to the exact scores.
 SLACK = 0.1
-#: Wording is compared in runs of so many words; items with fewer words are left out.
+#: Wording is compared in runs of so many words; an item with fewer words is one run.
 SHINGLE = 5
+#: Items with fewer words are no more than a word that any text may hold.
+SHORTEST = 2
 #: Shares of an item's shingles, and of those of its question and its answer, that a leak repeats.
 WHOLE_OVERLAP, PART_OVERLAP = 0.8, 0.5
 #: The last words of an item, in this share, are its answer if the table does not tell them apart.
@@ -41,10 +43,20 @@ INDEX_ITEMS = 20_000
 #: Words looked at together.
 HELD = 400_000
 WORDS = re.compile(r"[^\W_]+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def shingles(words: list[str]) -> set[str]:
-    return {" ".join(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
+def words_of(text: str) -> list[str]:
+    """Runs of letters and digits in lower case; in scripts without spaces, each character is a word."""
+    text = text.lower()
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return WORDS.findall(text)
+
+
+def shingles(words: list[str], size: int = SHINGLE) -> set[str]:
+    return {" ".join(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
 class ItemIndex:
@@ -53,11 +65,11 @@ class ItemIndex:
     def __init__(self, items: list[tuple]):
         texts = []
         for item_id, question, answer in items:
-            words, last = WORDS.findall((question or "").lower()), WORDS.findall((answer or "").lower())
+            words, last = words_of(question or ""), words_of(answer or "")
             if not last:
                 cut = len(words) - max(1, int(len(words) * ANSWER))
                 words, last = words[:cut], words[cut:]
-            if len(words) + len(last) >= SHINGLE:
+            if len(words) + len(last) >= SHORTEST:
                 texts.append((item_id, words, last))
         self.items = texts
         self.length = max((len(q) + len(a) for _, q, a in texts), default=1)
@@ -94,7 +106,7 @@ class ItemIndex:
         """(text, item, score, question overlap, answer overlap) of every item that a text leaks."""
         waiting, held = [], 0
         for at, text in enumerate(texts):
-            words = WORDS.findall(text.lower())
+            words = words_of(text)
             for start in range(0, max(len(words) - self.length, 1), HELD):
                 part = words[start : start + HELD + self.length]
                 waiting.append((at, part))
@@ -148,6 +160,9 @@ class ItemIndex:
     def overlap(self, item: int, passage: list[str]) -> tuple[float, float] | None:
         """Shares of the question's and of the answer's wording in a passage, if they make a leak."""
         _, question, answer = self.items[item]
+        if len(question) + len(answer) < SHINGLE:
+            run = question + answer
+            return (1.0, 1.0) if " ".join(run) in shingles(passage, len(run)) else None
         there = shingles(passage)
         whole = shingles(question + answer)
         # Shingles that reach into the answer are its own; a short answer has no others.
@@ -177,8 +192,8 @@ def find_leaks(
     Columns: doc_id, item_id, score (BM25 relative to the item's own text),
     question_overlap and answer_overlap (shares of shingles). Without an ``answer``
     column an item's last words are its answer. Letter case, punctuation and white
-    space do not matter. Null or empty texts and items of under five words leak
-    nothing. Rows that repeat an id are searched one by one. Without documents or
+    space do not matter. Items of two to four words leak where they stand as a whole.
+    Null or empty texts leak nothing, nor do the items that ``short_items`` lists. Rows that repeat an id are searched one by one. Without documents or
     items the result is empty.
     """
     rows = docs.select(F.col(f"`{id_column}`").alias("doc_id"), text_of(text_column).alias("_text"))
@@ -202,6 +217,20 @@ def find_leaks(
     return found
 
 
+def short_items(benchmark: DataFrame, question: str = "text", answer: str | None = None) -> DataFrame:
+    """(item_id, words) of the benchmark items that are too short to be searched for."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pa.array([len(words_of(t)) for t in batch.column("_text").to_pylist()], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), sizes], ["item_id", "words"])
+
+    whole = F.concat_ws(" ", *[text_of(c) for c in (question, answer) if c])
+    rows = benchmark.select("item_id", whole.alias("_text"))
+    id_type = rows.schema["item_id"].dataType.simpleString()
+    return rows.mapInArrow(count, f"item_id {id_type}, words int").filter(F.col("words") < SHORTEST)
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, question: str = "text", answer: str | None = None) -> DataFrame:
     """``docs`` without the rows whose text leaks an item; see ``find_leaks``."""
     for index in item_indexes(benchmark, question, answer):

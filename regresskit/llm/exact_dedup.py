@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from regresskit.llm.rows import BLANKS, text_of
 from regresskit.session import materialize
 
-#: Rows that the search for very common texts looks at, at most (on average).
+#: Rows that the search for very common texts looks at, at least (on average).
 SAMPLE_ROWS = 100_000
 #: A text is dealt over several runs if it has this many copies in the sample.
-#: At most SAMPLE_ROWS / COMMON_COPIES texts can, which bounds the broadcast.
 COMMON_COPIES = 100
+#: Large corpora are sampled so densely that texts with this many copies are found. There
+#: are at most as many as the corpus has rows for each half of this, which bounds the broadcast.
+MANY_COPIES = 100_000
 #: Copies that one run should hold, about.
 RUN_ROWS = 250
 
@@ -35,7 +37,7 @@ def normalised(column: str = "text"):
 
 def common_texts(docs: DataFrame, text_column: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(digest, runs) of texts so common that their copies are dealt over several runs."""
-    share = min(1.0, sample_rows / max(docs.count(), 1))
+    share = min(1.0, max(sample_rows / max(docs.count(), 1), 2 * COMMON_COPIES / MANY_COPIES))
     seen = docs.select(text_of(text_column).alias("_t")).sample(share, seed=1)
     return (
         seen.groupBy(F.unhex(F.sha2(normalised("_t"), 256)).alias("_common"))

@@ -24,21 +24,24 @@ from pyspark.sql import functions as F
 
 from regresskit.llm.components import connected_components
 from regresskit.llm.hashing import mix, prefix_hashes, span_hashes
-from regresskit.llm.rows import text_of
+from regresskit.llm.rows import text_of, unused
 from regresskit.session import materialize
 
 #: Words of a shingle, and the similarity of a link in percent.
 WORDS = 4
 PERCENT = 85
-#: Tasks that count shingles, for each shuffle partition of the session; they sort in Python's memory.
+#: Tasks that count shingles, for each task that gathers them; they sort in Python's memory.
 TASKS = 3
+#: Shingles of the corpus for each gathering task, at most; smaller corpora are dealt over the session's partitions.
+TASK_SHINGLES = 8_000_000
 #: Shingles that a task sends on together.
 PART_SHINGLES = 600_000
 #: Rank of frequent shingles. A shingle that this many sets sent together hold is frequent.
 FREQUENT = 255
 PART_FREQUENT = 32
-#: Documents of one search block.
+#: Documents of one search block, and their shingles together.
 BLOCK = 4_000
+BLOCK_SHINGLES = 4_000_000
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -197,7 +200,9 @@ def search_groups(sets: DataFrame, percent: int) -> DataFrame:
     rare = materialize(sets.select("key", "size", "shingles").mapInArrow(rarest, "shingle long, key long"), "rare-shingles")
     least = rare.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("_b")).filter("a != _b")
     nodes = connected_components(rare.join(least, "shingle").select("a", F.col("key").alias("b")))
-    blocks = nodes.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).alias("blocks"))
+    shares = F.count(F.lit(1)) / F.lit(BLOCK), F.sum("size") / F.lit(BLOCK_SHINGLES)
+    sized = nodes.join(sets.select("key", "size"), F.col("node") == F.col("key"))
+    blocks = sized.groupBy("root").agg(F.ceil(F.greatest(*shares)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks")
     placed = nodes.join(blocks, "root").select(
         "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -274,18 +279,11 @@ def find_links(grouped: DataFrame, percent: int) -> DataFrame:
     return grouped.repartition("group").sortWithinPartitions("group", "size").mapInArrow(search, "a long, b long")
 
 
-def similar_groups(
-    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id.
+def grouped_rows(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """One row per input row: doc_id, _hash (of the text), n_shingles, _key and first.
 
-    Two documents link when their shingle sets have a Jaccard similarity of at least
-    ``percent`` percent; ``component_id`` is the smallest id that links lead to. Words
-    are separated by ASCII white space, and A-Z count as lower case. Texts with fewer
-    than ``words`` words are one shingle; null texts and those without words have none
-    and link with nothing. A null id is a component's id only if it has no other. If an
-    id is repeated, its rows are documents of their own. An empty table gives an empty
-    result.
+    ``first`` is the (no_id, doc_id, _hash) of the row that comes first in its component,
+    by id and then by hash; it is null for texts without words.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,28 +291,59 @@ def similar_groups(
             sets = [shingle_set(t.as_py(), words) for t in batch.column("_text")]
             keys = pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, keys], ["doc_id", "n_shingles", "_key"])
+            columns = [batch.column("doc_id"), batch.column("_hash"), sizes, keys]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "_hash", "n_shingles", "_key"])
 
     texts = docs.select(F.col(f"`{id_column}`").alias("doc_id"), text_of(text_column).alias("_text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    sized = materialize(texts.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, _key long"), "shingle-counts")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = materialize(
+        texts.select("doc_id", F.xxhash64("_text").alias("_hash"), "_text").mapInArrow(
+            measure, f"doc_id {id_type}, _hash long, n_shingles long, _key long"
+        ),
+        "shingle-counts",
+    )
+    total = sized.agg(F.sum("n_shingles")).first()[0] or 0
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_SHINGLES))
     sets = shared_shingles(texts.select("_text"), words, percent, partitions)
     roots = connected_components(find_links(search_groups(sets, percent), percent))
     # One row for each set that occurs, so that copies meet as a number, not as rows.
-    smallest = sized.filter("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("_least"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_hash"))
+    smallest = sized.filter("_key is not null").groupBy("_key").agg(least.alias("_least"))
     rooted = smallest.join(roots, F.col("_key") == F.col("node"), "left").withColumn("_root", F.coalesce("root", "_key"))
-    heads = rooted.groupBy("_root").agg(F.min("_least").alias("component_id"))
-    named = rooted.join(heads, "_root").select(F.col("_key").alias("_set"), "component_id")
-    return sized.join(named, F.col("_key") == F.col("_set"), "left").select(
-        "doc_id", "n_shingles", F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    heads = rooted.groupBy("_root").agg(F.min("_least").alias("first"))
+    named = rooted.join(heads, "_root").select(F.col("_key").alias("_set"), "first")
+    return sized.join(named, F.col("_key") == F.col("_set"), "left").drop("_set")
+
+
+def similar_groups(
+    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per input row: doc_id, n_shingles, component_id.
 
+    Two documents link when their shingle sets have a Jaccard similarity of at least
+    ``percent`` percent; ``component_id`` is the smallest id that links lead to. Words
+    are separated by ASCII white space, and A-Z count as lower case. Texts with fewer
+    than ``words`` words are one shingle; null texts and those without words have none
+    and link with nothing. A null id is a component's id only if it has no other. If an
+    id is repeated, its rows are documents of their own. An empty table gives an empty
+    result.
+    """
+    component = F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return grouped_rows(docs, words, percent, id_column, text_column).select("doc_id", "n_shingles", component.alias("component_id"))
 
-def drop_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+
+def drop_similar(
+    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """``docs`` with one document, that with the smallest id, of each group of similar ones.
 
-    Rows with a null id cannot be told apart and all stay.
+    Rows are told apart by id and text, so that one whose id is repeated or null goes only
+    if its own text is a near copy. Rows that repeat both are one document and stay
+    or go together. Texts without words all stay.
     """
-    gone = similar_groups(docs, words, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    rows = grouped_rows(docs, words, percent, id_column, text_column)
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("_hash") == F.col("first._hash"))
+    gone_id, gone_text = unused(docs, "_gone_id"), unused(docs, "_gone_text")
+    gone = rows.filter(F.col("_key").isNotNull() & ~is_first).select(F.col("doc_id").alias(gone_id), F.col("_hash").alias(gone_text))
+    same_row = F.col(f"`{id_column}`").eqNullSafe(F.col(gone_id)) & (F.xxhash64(text_of(text_column)) == F.col(gone_text))
+    return docs.join(gone, same_row, "left_anti")

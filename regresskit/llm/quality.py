@@ -18,10 +18,10 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regresskit.llm.rows import held_out, labelled_sample, sample_weights, text_of
+from regresskit.llm.rows import class_sizes, held_out, labelled_sample, text_of, unused
 from regresskit.session import materialize
 
-#: Labelled documents of each class that the model is fitted on, at most.
+#: Labelled documents of each class that the model is fitted on, about, if there are more.
 TRAINING_ROWS = 100_000
 #: Random features, width of the kernel in standard deviations, ridge penalty per row.
 FEATURES = 256
@@ -117,13 +117,14 @@ def stats_matrix(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on a sample of ``labels.quality`` with at most TRAINING_ROWS documents of each class.
+    """Fit on a sample of ``labels.quality`` with about TRAINING_ROWS documents of each class at most.
 
     ``stats`` has doc_id and _stats. Held-out ids are never used. Sampled rows are
     weighted so that classes count with their share among all labels, and a score means
     the same on a corpus of any size. Without labelled documents every score is near 0.5.
     """
-    sample = labelled_sample(labels, "quality", TRAINING_ROWS)
+    sizes = class_sizes(labels, "quality")
+    sample = labelled_sample(labels, "quality", TRAINING_ROWS, sizes)
     rows = materialize(
         stats.join(sample, F.col("doc_id") == F.col("_labelled"))
         .select("_label", "_stats", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATION)) == 0).alias("_later"))
@@ -139,7 +140,7 @@ def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel:
         np.array(moments[:N_STATISTICS]), np.maximum(moments[N_STATISTICS:], 1e-3), np.zeros(FEATURES + 1)
     )
 
-    weights = np.array(sample_weights(labels, "quality", TRAINING_ROWS))
+    weights = np.maximum(np.array(sizes) / TRAINING_ROWS, 1.0)
 
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
@@ -199,8 +200,9 @@ def drop_poor(
     Only the labelled sample is needed to fit, so its statistics are computed first
     and all texts are then scored in one pass.
     """
-    sample = labelled_sample(labels, "quality", TRAINING_ROWS, id_column).select("_labelled")
-    known = docs.join(sample, F.col(f"`{id_column}`") == F.col("_labelled"), "left_semi")
+    sizes, own = class_sizes(labels, "quality", id_column), unused(docs, "_labelled")
+    sample = labelled_sample(labels, "quality", TRAINING_ROWS, sizes, id_column).select(F.col("_labelled").alias(own))
+    known = docs.join(sample, F.col(f"`{id_column}`") == F.col(own), "left_semi")
     stats = document_statistics(known, [F.col(f"`{id_column}`").alias("doc_id")], text_column)
     model = fit_quality(stats, labels.withColumnRenamed(id_column, "doc_id"))
 

@@ -21,32 +21,38 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(f"`{id_column}`").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def keep_rows(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in the one column of ``ids``; a null id matches a null id."""
-    wanted = ids.toDF("_wanted")
-    return docs.join(wanted, F.col(f"`{id_column}`").eqNullSafe(F.col("_wanted")), "left_semi")
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front of it while a column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
 
 
 def labelled_ids(labels: DataFrame, label: str, id_column: str = "doc_id") -> DataFrame:
-    """(_labelled, _label): the distinct ids of the classes 0 and 1 that are neither null nor held out."""
+    """(_labelled, _label): the ids of the classes 0 and 1 that are neither null nor held out.
+
+    An id counts once. One that is labelled both 0 and 1 is in neither class.
+    """
     ids = labels.filter(F.col(f"`{id_column}`").isNotNull() & ~held_out(id_column)).select(
         F.col(f"`{id_column}`").alias("_labelled"), F.col(f"`{label}`").cast("int").alias("_label")
     )
-    return ids.filter(F.col("_label").isin(0, 1)).distinct()
+    known = ids.filter(F.col("_label").isin(0, 1)).groupBy("_labelled").agg(F.min("_label").alias("_label"), F.max("_label").alias("_most"))
+    return known.filter("_label = _most").drop("_most")
 
 
-def labelled_sample(labels: DataFrame, label: str, rows: int, id_column: str = "doc_id") -> DataFrame:
-    """(_labelled, _label): at most ``rows`` ids of each class 0 and 1, none of them held out.
+def class_sizes(labels: DataFrame, label: str, id_column: str = "doc_id") -> list[int]:
+    """How many ids ``labelled_ids`` has of the classes 0 and 1."""
+    sizes = {r["_label"]: r["count"] for r in labelled_ids(labels, label, id_column).groupBy("_label").count().collect()}
+    return [sizes.get(c, 0) for c in (0, 1)]
 
-    Takes the ids with the smallest hashes, so the sample does not depend on how the
-    table is stored. Null ids and other labels are left out, and an id counts once.
-    """
-    ids = labelled_ids(labels, label, id_column)
-    classes = [ids.filter(F.col("_label") == c).orderBy(F.xxhash64("_labelled"), "_labelled").limit(rows) for c in (0, 1)]
-    return classes[0].unionByName(classes[1]).dropDuplicates(["_labelled"])
 
+def labelled_sample(labels: DataFrame, label: str, rows: int, sizes: list[int], id_column: str = "doc_id") -> DataFrame:
+    """(_labelled, _label): about ``rows`` ids of each class 0 and 1, or all of a smaller class.
 
-def sample_weights(labels: DataFrame, label: str, rows: int, id_column: str = "doc_id") -> list[float]:
-    """For classes 0 and 1, how many labelled ids each id in a ``labelled_sample`` of ``rows`` stands for."""
-    sizes = {r["_label"]: r["count"] for r in labelled_ids(labels, label, id_column).groupBy("_label").count().collect()}
-    return [max(sizes.get(c, 0) / rows, 1.0) for c in (0, 1)]
+    ``sizes`` are those of ``class_sizes``. An id is taken if its hash lies below its class's
+    share, so every task decides for itself, however the table is stored.
+    """
+    draw = F.pmod(F.xxhash64("_labelled"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    share = [min(rows / max(n, 1), 1.0) for n in sizes]
+    return labelled_ids(labels, label, id_column).filter(draw < F.when(F.col("_label") == 1, share[1]).otherwise(share[0]))

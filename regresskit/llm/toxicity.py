@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regresskit.llm.pieces import PieceSums, lists_of_pieces
-from regresskit.llm.rows import held_out, labelled_sample, text_of
+from regresskit.llm.rows import class_sizes, held_out, labelled_sample, text_of
 
-#: Labelled documents of each class that the model is trained on, at most.
+#: Labelled documents of each class that the model is trained on, about, if there are more.
 TRAINING_ROWS = 2_500
 BUCKETS = 1 << 17
 DIMENSIONS = 4
@@ -131,31 +131,32 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, prior:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> SubwordModel:
-    """Train on a sample of ``labels.toxic`` with at most TRAINING_ROWS documents of each class.
+    """Train on a sample of ``labels.toxic`` with about TRAINING_ROWS documents of each class at most.
 
-    Only ids that are not held out are used. Without documents of both classes, every
-    text gets the share of class 1 as its score, or 0.5 if there are no labels.
+    Only ids that are not held out are used, and one text of each. Without documents of
+    both classes, every text gets the share of class 1 as its score, or 0.5 if there are
+    no labels.
     """
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [bag(text.as_py()) for text in batch.column("_text")]
-            arrays = [batch.column("_label"), pa.array([b for b, _ in found]), pa.array([w for _, w in found])]
+            arrays = [batch.column("_label"), batch.column("_place"), pa.array([b for b, _ in found]), pa.array([w for _, w in found])]
             yield pa.RecordBatch.from_arrays(
-                [a.cast(t) for a, t in zip(arrays, (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32())), strict=True)],
-                ["label", "buckets", "weights"],
+                [a.cast(t) for a, t in zip(arrays, (pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.float32())), strict=True)],
+                ["label", "place", "buckets", "weights"],
             )
 
-    sample = labelled_sample(labels, "toxic", TRAINING_ROWS, id_column)
-    texts = docs.join(F.broadcast(sample), F.col(f"`{id_column}`") == F.col("_labelled")).select(
-        "_label", "_labelled", text_of(text_column).alias("_text")
-    )
-    rows = texts.mapInArrow(bags, "label int, buckets array<int>, weights array<float>").toArrow()
+    sample = labelled_sample(labels, "toxic", TRAINING_ROWS, class_sizes(labels, "toxic", id_column), id_column)
+    ids = docs.select(F.col(f"`{id_column}`").alias("_id"), text_of(text_column).alias("_text"))
+    known = ids.join(F.broadcast(sample), F.col("_id") == F.col("_labelled"))
+    texts = known.groupBy("_id", "_label").agg(F.min("_text").alias("_text")).select("_label", F.xxhash64("_id").alias("_place"), "_text")
+    rows = texts.mapInArrow(bags, "label int, place long, buckets array<int>, weights array<float>").toArrow()
     shares = labels.filter(F.col(f"`{id_column}`").isNotNull() & ~held_out(id_column)).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     truth = rows["label"].to_numpy()
     if len(set(truth.tolist())) < 2:
         return SubwordModel(np.zeros(BUCKETS), log_odds(0.5 if shares is None else shares))
-    order = np.lexsort((rows["buckets"].combine_chunks().value_lengths(), truth))
+    order = np.lexsort((rows["place"].to_numpy(), truth))
     parts = [(b.values.to_numpy(), w.values.to_numpy()) for b, w in zip(rows["buckets"], rows["weights"], strict=True)]
     return train([parts[i] for i in order], truth[order], shares)
 

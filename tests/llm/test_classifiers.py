@@ -77,3 +77,19 @@ def test_toxicity_finds_unseen_misspellings(score):
 def test_without_labels_or_rows(score, kind):
     assert score(kind, []) == []
     assert {r.score > 0.4 for r in score(kind, [], ODD)} == {True}
+
+
+def test_scores_do_not_depend_on_storage(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 60)
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 60)
+    rows = corpus(300, lambda words, rng: [*words, rng.choice(RUDE).upper() + "!"])
+    twice = [(i, t + " again", "s") for i, t, _ in rows[:100]]
+    docs = make_docs([(i, t, "s") for i, t, _ in rows] + twice).withColumnRenamed("_id", "_LABELLED")
+    labels = spark.createDataFrame([(i, y, y) for i, _, y in rows] + [(3, 0, 0), (3, 1, 1)], "doc_id long, quality int, toxic int")
+    scores, kept = [], []
+    for stored in (docs.coalesce(1), docs.repartition(5, "text")):
+        model = toxicity.fit_toxicity(stored, labels.repartition(3))
+        scores.append(sorted((r.doc_id, r.score) for r in toxicity.score_toxicity(docs, model).collect()))
+        kept.append(sorted((r.doc_id, r.text) for r in quality.drop_poor(stored, labels).collect()))
+    assert scores[0] == scores[1]
+    assert kept[0] == kept[1] and 0 < len(kept[0]) < docs.count()

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from regresskit.llm import decontaminate
-from regresskit.llm.decontaminate import drop_leaks, find_leaks
+from regresskit.llm.decontaminate import drop_leaks, find_leaks, short_items
 
 VOCABULARY = [a + b for a in ("ba", "do", "ki", "lu", "me") for b in ("n", "r", "st", "ve", "x", "zo", "th", "ing")]
 
@@ -46,3 +46,14 @@ def test_empty_tables(items, make_docs):
     assert find_leaks(make_docs([]), benchmark).count() == 0
     assert find_leaks(make_docs(["a"]), benchmark.limit(0)).count() == 0
     assert drop_leaks(make_docs(["a", None]), benchmark.limit(0)).count() == 2
+
+
+def test_short_items_and_scripts_without_spaces(spark, make_docs):
+    texts = ["天空为什么是蓝色的因为散射", "Vienna, 1805: Fidelio", "blue whale", "whale", "", None]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = make_docs([
+        "老师问：天空为什么是蓝色的？因为散射。很好", "天空今天是蓝色的", "in vienna 1805 fidelio was heard", "1805 in vienna, fidelio",
+        "A blue whale!", "blue as a whale", "天空 blue whale",
+    ])
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(0, 0), (2, 1), (4, 2), (6, 2)}
+    assert sorted(tuple(r) for r in short_items(benchmark).collect()) == [(3, 1), (4, 0), (5, 0)]

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from regresskit.llm import jaccard_join
 from regresskit.llm.jaccard_join import drop_similar, similar_groups
@@ -48,6 +49,8 @@ def test_groups_equal_brute_force(make_docs, monkeypatch, small_blocks):
         monkeypatch.setattr(jaccard_join, "BLOCK", 8)
         monkeypatch.setattr(jaccard_join, "PART_FREQUENT", 3)
         monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 2_000)
+        monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", 900)
+        monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 700)
     rows = corpus(small_blocks)
     docs = make_docs(rows).repartition(5)
     got = expected(rows)
@@ -60,3 +63,14 @@ def test_empty_table_and_null_ids(make_docs):
     assert similar_groups(make_docs([])).count() == 0
     got = similar_groups(make_docs([(None, "a b c d", "s"), (3, "a b c d", "s"), (3, "a b c d", "s"), (None, "q", "s")]))
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == ["(3, 1, 3)", "(3, 1, 3)", "(None, 1, 3)", "(None, 1, None)"]
+
+
+def test_only_near_copies_go_where_ids_repeat(make_docs):
+    base, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    near = base + " end"
+    rows = [(1, base, "a"), (2, near, "a"), (2, other, "a"), (None, near + " x", "a"), (None, "one of its own", "a"), (None, None, "a"), (4, "", "a")]
+    docs = make_docs(rows).withColumn("_gone_id", F.lit(1)).withColumn("_GONE_TEXT", F.lit("t")).repartition(3)
+    kept = drop_similar(docs)
+    assert kept.columns == docs.columns
+    stay = [(1, base), (2, other), (None, "one of its own"), (None, None), (4, "")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, stay))
