@@ -35,6 +35,8 @@ from regresskit.sources import exports
 
 #: Files that one micro-batch reads at most, so that a backlog is worked off in parts.
 BATCH_FILES = 1000
+#: Size of a quantile sketch. Ranks are then off by about 0.15% of the rows, and seldom by twice that.
+SKETCH_SIZE = 2000
 
 
 def read_stream(spark: SparkSession, path: str, batch_files: int = BATCH_FILES) -> DataFrame:
@@ -171,6 +173,21 @@ def running_profile(stream: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def running_quartiles(stream: DataFrame, cols: list[str], k: int = SKETCH_SIZE) -> DataFrame:
+    """Running count and approximate quartiles per column (NaN is missing).
+
+    The stream's state holds one KLL sketch for each column, which takes in new values
+    and stays the same size, so no value is read twice.
+    """
+    entries = [F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column"), nan_to_null(c).alias("value")) for i, c in enumerate(cols)]
+    sketches = stream.select(F.inline(F.array(*entries))).groupBy("position", "column").agg(
+        F.count("value").alias("count"), F.kll_sketch_agg_double("value", F.lit(k)).alias("sketch")
+    )
+    known = F.when(F.col("count") > 0, F.col("sketch"))
+    quartiles = [F.kll_sketch_get_quantile_double(known, F.lit(q / 100)).alias(f"q{q}") for q in (25, 50, 75)]
+    return sketches.select("position", "column", "count", *quartiles)
+
+
 def running_label_covariance(stream: DataFrame, cols: list[str], label: str) -> DataFrame:
     """Running pairwise-complete covariance of each column with ``label``."""
     entries = [F.struct(F.lit(c).alias("column"), nan_to_null(c).alias("x"), nan_to_null(label).alias("y")) for c in cols]
@@ -186,6 +203,13 @@ def running_profile_stream(spark: SparkSession, source: str, output_root: str, c
     return output_root
 
 
+def running_quartiles_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, batch_files: int = BATCH_FILES) -> str:
+    stream = read_stream(spark, source, batch_files)
+    agg = running_quartiles(dedupe_stream(stream), measure_columns(stream))
+    run(agg.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(output_root)).option("checkpointLocation", checkpoint))
+    return output_root
+
+
 def label_covariance_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, batch_files: int = BATCH_FILES) -> str:
     stream = read_stream(spark, source, batch_files)
     cols = measure_columns(stream)

@@ -56,6 +56,12 @@ def stream_running_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.latest_snapshot(spark, out).orderBy("position")
 
 
+def stream_running_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, cp = _folders(spark, "stream-quartiles")
+    jobs.running_quartiles_stream(spark, table_path(data_dir, "articles"), out, cp)
+    return jobs.latest_snapshot(spark, out).orderBy("position")
+
+
 def stream_label_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _folders(spark, "stream-label-cov")
     jobs.label_covariance_stream(spark, table_path(data_dir, "articles"), out, cp)
