@@ -36,8 +36,9 @@ def safe_log(c: str | Column) -> Column:
     return F.when(c > 0, F.ln(c))
 
 
-def abs_value(c: str | Column) -> Column:
-    return F.abs(col(c))
+def utc_day(c: str | Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000)).cast("int"))
 
 
 def split_u(seed: int | Column, key: str | Column) -> Column:
@@ -52,7 +53,3 @@ def split_u(seed: int | Column, key: str | Column) -> Column:
 
 def is_train(seed: int | Column, key: str | Column, train_fraction: float = 0.7) -> Column:
     return split_u(seed, key) < F.lit(train_fraction)
-
-
-def split_side(seed: int | Column, key: str | Column, train_fraction: float = 0.7) -> Column:
-    return F.when(is_train(seed, key, train_fraction), F.lit("train")).otherwise(F.lit("test"))
