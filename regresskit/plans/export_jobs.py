@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from regresskit.functions.columns import col, safe_log
 from regresskit.operators.prepare import DROPPED_COLUMNS
 from regresskit.plans import experiment as ex
+from regresskit.plans import state_table
 from regresskit.session import materialize, scratch_path
 from regresskit.sources import csv_io, exports
 from regresskit.sources.export_files import read_export_files
@@ -91,6 +92,8 @@ def holdout_job(
     """
     mode = csv_io.write_mode(replace)
     paths = {name: f"{output_dir}/{name}" for name in ("results", "summary", "quarantine")}
+    if taken := [] if replace else [path for path in paths.values() if state_table.exists(spark, path)]:
+        raise FileExistsError(f"{', '.join(taken)} already there; pass replace=True to write over it")
     typed, quarantine = exports.ingest(read_lines(spark, source, files), keep_line=True)
     typed = materialize(typed, "export-typed")
     data, rejected, feats = model_table(typed)

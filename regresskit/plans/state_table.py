@@ -31,6 +31,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     fs, p, jvm = _fs(spark, path)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
@@ -104,7 +109,7 @@ def upsert_article_state(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are delivered in monthly batches of crawl time and merged in
     reverse order, so every month after the first is a late batch; the first
     batch is then merged again, as a rerun would. The final table equals the
-    latest crawl per article.
+    latest crawl per article. Records without a crawl time are a batch of their own.
     """
     from regresskit.session import scratch_path
     from regresskit.sources.tables import read_table
@@ -114,12 +119,14 @@ def upsert_article_state(spark: SparkSession, data_dir: str) -> DataFrame:
     months = [r[0] for r in src.select(month.alias("m")).distinct().orderBy(F.col("m").desc()).collect()]
 
     def delivered(start) -> DataFrame:
+        if start is None:
+            return src.where(F.col(prep.CRAWL_TIME).isNull())
         # A range of the stored column, so that Parquet can skip other months.
         return src.where((F.col(prep.CRAWL_TIME) >= start) & (F.col(prep.CRAWL_TIME) < F.lit(start) + F.expr("INTERVAL 1 MONTH")))
 
     root = scratch_path(spark, "article-state")
     for m in months:
-        merge_batch(delivered(m), root, f"{m:%Y-%m}")
-    if months:
+        merge_batch(delivered(m), root, f"{m:%Y-%m}" if m else "undated")
+    if months and months[0]:
         merge_batch(delivered(months[0]), root, f"{months[0]:%Y-%m}")
     return read_state(spark, root)

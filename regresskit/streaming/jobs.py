@@ -30,11 +30,15 @@ from regresskit.operators import prepare as prep
 from regresskit.plans import scoring
 from regresskit.plans import state_table
 from regresskit.plans.article_data import measure_columns
+from regresskit.session import stored
 from regresskit.sources import exports
 
 
 #: Files that one micro-batch reads at most, so that a backlog is worked off in parts.
 BATCH_FILES = 1000
+#: Where the source of a stream stores a row, and the order in which rows arrive.
+STORED_AT = ("file_modification_time", "file_path", "row_index")
+ARRIVAL = ("batch", *STORED_AT)
 #: Size of a quantile sketch. Ranks are then off by about 0.15% of the rows, and seldom by twice that.
 SKETCH_SIZE = 2000
 
@@ -95,12 +99,11 @@ def saved_header(spark: SparkSession, output_root: str) -> list[str] | None:
 
 
 def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, names: list[str] | None = None, batch_files: int = BATCH_FILES) -> dict[str, str]:
-    """Parse export lines as they arrive; keep each distinct data line at its first position.
+    """Parse export lines as they arrive; keep each distinct data line where it first arrived.
 
     Each micro-batch writes its quarantined lines, and merges its data lines
-    into a table keyed by line text that keeps the smallest (file_name,
-    line_no), so the typed table equals the batch ingest whatever the batch
-    boundaries. Header names come from the first header in the stream, or
+    into a table keyed by line text that keeps the first arrival: the
+    earliest micro-batch, and there the first row as the source stores it. Header names come from the first header in the stream, or
     ``names`` when given. They are kept beside the output for a restart, and a
     header that names other columns stops the stream.
     """
@@ -109,7 +112,10 @@ def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, ch
     header = {"names": names or saved}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = exports.classify_lines(batch)
+        with stored(exports.classify_lines(batch), "export-lines") as classified:
+            write(classified, batch_id)
+
+    def write(classified: DataFrame, batch_id: int) -> None:
         tag = f"{batch_id:012d}"
         if not classified.where(F.col("kind") == "header").isEmpty():
             found, _ = exports.header_names(classified)
@@ -122,10 +128,12 @@ def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, ch
         reason = F.when(F.col("n_fields") != exports.N_FIELDS, "field_count").otherwise("bad_value").alias("reason")
         rejected = bad.select("file_name", "line_no", "line", reason, "bad_field")
         state_table.write_part(rejected, paths["quarantine"], f"batch-{tag}")
-        data = classified.where(F.col("kind") == "data").select("text", "file_name", "line_no")
-        state_table.merge_batch(data, paths["typed"] + "_lines", tag, key="text", order=("file_name", "line_no"), smallest=True)
+        data = classified.where(F.col("kind") == "data").select("text", "file_name", "line_no", F.lit(batch_id).alias("batch"), *STORED_AT)
+        state_table.merge_batch(data, paths["typed"] + "_lines", tag, key="text", order=ARRIVAL, smallest=True)
 
-    run(read_stream(spark, source, batch_files).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
+    place = [F.col(f"_metadata.{c}").alias(c) for c in STORED_AT]
+    lines = read_stream(spark, source, batch_files).select("*", *place)
+    run(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
     if header["names"] is None:
         raise ValueError("the stream carried no header line")
     paths["names"] = header["names"]
@@ -134,7 +142,7 @@ def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, ch
 
 def ingested_table(spark: SparkSession, paths: dict) -> DataFrame:
     """The typed table of a stream ingest: first position of each distinct data line, parsed."""
-    lines = state_table.read_state(spark, paths["typed"] + "_lines", key="text", order=("file_name", "line_no"), smallest=True)
+    lines = state_table.read_state(spark, paths["typed"] + "_lines", key="text", order=ARRIVAL, smallest=True)
     names = paths["names"]
     fields = exports._fields(F.col("text")).alias("fields")
     parsed = lines.select("file_name", "line_no", fields)

@@ -109,3 +109,13 @@ def test_ingest_stream_restarts_and_refuses_other_headers(spark, tmp_dir):
     deliver("c", ", ".join([*names[:-2], names[-1], names[-2]]), data)
     with pytest.raises(Exception, match="name different columns"):
         ingest()
+
+
+def test_repeated_lines_keep_their_first_arrival(spark, tmp_dir):
+    # Made-up export lines, stored in another order than that of their names.
+    header = ", ".join(["url", *[f"c{i}" for i in range(2, exports.N_FIELDS + 1)]])
+    data = ", ".join(["http://a/1"] + ["1.0"] * (exports.N_FIELDS - 1))
+    rows = [("b.csv", 1, header), ("b.csv", 9, data), ("b.csv", 2, data), ("a.csv", 1, data)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").coalesce(1).write.parquet(f"{tmp_dir}/src/x")
+    paths = jobs.ingest_exports_stream(spark, f"{tmp_dir}/src/*", f"{tmp_dir}/out", f"{tmp_dir}/cp")
+    assert [tuple(r)[:2] for r in jobs.ingested_table(spark, paths).collect()] == [("b.csv", 9)]
