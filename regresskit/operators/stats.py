@@ -1,14 +1,15 @@
 """Table exploration: shape, first rows, column profiles and covariances.
 
-Profiles use the long form (one row per column and value) so a profile of
-many columns is one narrow aggregation grouped by column, rather than one
-very wide aggregation that outgrows code generation. Covariances use the
-moment pass in ``moments``. NaN counts as missing everywhere, like null.
+Profiles and covariances work on blocks of rows, which tasks reduce to a few
+numbers for each column or pair of columns. NaN counts as missing everywhere, like null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,27 +43,45 @@ def head(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), *[col(c) for c in df.columns])
 
 
-def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(position, column, value) rows; NaN becomes null."""
-    entries = [
-        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column"), nan_to_null(c).alias("value"))
-        for i, c in enumerate(cols)
-    ]
-    return df.select(F.inline(F.array(*entries)))
+def _merged_stats(rows: list[tuple]) -> tuple:
+    """Count, mean, squared deviations, min and max of all rows from those of parts of them."""
+    n, mean, squares, low, high = np.array(rows, dtype=float).T
+    total = n.sum()
+    centre = (n * mean).sum() / total
+    return total, centre, (squares + n * (mean - centre) ** 2).sum(), low.min(), high.max()
 
 
 def moments_profile(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample stddev, min and max per column, skipping missing values."""
-    return (
-        long_values(df, cols)
-        .groupBy("position", "column")
-        .agg(
-            F.count("value").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("stddev"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
+    """count, mean, sample stddev, min and max per column, skipping missing values.
+
+    Tasks work on whole blocks of rows and send one row for each column.
+    """
+    stats = ["n", "mean", "squares", "low", "high"]
+    schema = "position int, " + ", ".join(f"{s} double" for s in stats)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, tuple] = {}
+        for batch in batches:
+            for i in range(len(cols)):
+                x = batch.iloc[:, i].to_numpy(dtype=float, na_value=np.nan)
+                if len(x := x[~np.isnan(x)]):
+                    own = (len(x), x.mean(), ((x - x.mean()) ** 2).sum(), x.min(), x.max())
+                    found[i + 1] = _merged_stats([found[i + 1], own]) if i + 1 in found else own
+        yield pd.DataFrame([(i, *s) for i, s in found.items()], columns=["position", *stats])
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[int, tuple] = {}
+        for batch in batches:
+            for i, *own in batch.itertuples(index=False):
+                found[i] = _merged_stats([found[i], own]) if i in found else tuple(own)
+        yield pd.DataFrame([(i, *s) for i, s in found.items()], columns=["position", *stats])
+
+    values = df.select(*[nan_to_null(c).alias(f"x{i}") for i, c in enumerate(cols)])
+    merged = values.mapInPandas(measure, schema).repartition("position").mapInPandas(merge, schema)
+    names = df.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(cols)], "position int, column string")
+    return names.join(merged, "position", "left").select(
+        "position", "column", F.coalesce(F.col("n").cast("long"), F.lit(0)).alias("count"), "mean",
+        F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1))).alias("stddev"), F.col("low").alias("min"), F.col("high").alias("max"),
     )
 
 

@@ -10,8 +10,7 @@ Reading the table takes the latest row per key over all parts, so:
 * a merge costs a write proportional to the batch, not to the table.
 
 Reading is one aggregation whose partial phase keeps one candidate per key
-per task. ``compact`` writes the current state as one more part, which later
-reads can use instead of the parts it covers.
+per task.
 """
 
 from __future__ import annotations
@@ -98,11 +97,6 @@ def read_state(
     return prep.latest_per_key(rows, key, order, smallest)
 
 
-def compact(spark: SparkSession, root: str, batch_id: str, **kw) -> bool:
-    """Write the current state as one part (older parts stay, and stay correct)."""
-    return merge_batch(read_state(spark, root, **kw), root, batch_id, **kw)
-
-
 def upsert_article_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the article table into a fresh keyed table, month by month, newest month first.
 
