@@ -37,7 +37,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
     mixed = mixture.mix_sources(read_table(spark, data_dir, "documents"))
-    return mixed.withColumn("sources", F.array_join("sources", ",")).withColumnRenamed("sources", "source")
+    source = F.when(F.exists("sources", lambda s: s.isNotNull()), F.array_join("sources", ",")).alias("source")
+    return mixed.select(*[c for c in mixed.columns if c != "sources"], source)
 
 
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def page_archives(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Archive all pages as WARC records, by default in a new shared scratch folder, and read them back."""
     folder = folder or scratch_path(spark, "archives")
     index = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return warc.read_records(index, folder).drop("url")
+    return warc.read_records(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
