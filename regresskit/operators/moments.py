@@ -104,9 +104,8 @@ def _merged_partials(p: int, n_splits: int):
                 member = pdf.iloc[:, p:].to_numpy(dtype=np.int8)
                 slots = []
                 for j in range(n_splits):
-                    train = member[:, j] == 1
-                    slots.append((2 * j, train))
-                    slots.append((2 * j + 1, ~train))
+                    slots.append((2 * j, member[:, j] == 1))
+                    slots.append((2 * j + 1, member[:, j] == 0))
             for slot, mask in slots:
                 xg = x if mask is None else x[mask]
                 nb = len(xg)
@@ -203,9 +202,9 @@ def block_moments(
 ) -> dict[int, Moments]:
     """Complete-case moments of ``cols`` in one pass over ``df``.
 
-    ``splits`` are boolean columns (true = training side); the result maps
-    slot ``2*j`` / ``2*j+1`` to split j's training / test side, or slot 0 to
-    all rows when no split is given. Rows must have no null or NaN in
+    ``splits`` are boolean columns (true = training side, null = on neither
+    side); the result maps slot ``2*j`` / ``2*j+1`` to split j's training / test
+    side, or slot 0 to all rows when no split is given. Rows must have no null or NaN in
     ``cols``; callers filter them first.
 
     Each task keeps moments about its own mean and the tasks are merged
@@ -214,7 +213,7 @@ def block_moments(
     p = len(cols)
     splits = splits or []
     values = [col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]
-    members = [s.cast("tinyint").alias(f"m{j}") for j, s in enumerate(splits)]
+    members = [F.coalesce(s.cast("tinyint"), F.lit(-1).cast("tinyint")).alias(f"m{j}") for j, s in enumerate(splits)]
     parts = df.select(*values, *members).mapInPandas(
         _merged_partials(p, len(splits)), "slot int, n double, mean array<double>, m2 array<double>"
     )
