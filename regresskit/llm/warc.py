@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -33,14 +34,21 @@ SHARED_BYTES = 1000
 ARCHIVE_BYTES = 256 << 20
 #: Ranges this close are read together, up to this many bytes at once.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: Archive bytes that one task reads, unless there would be fewer tasks than cores.
+TASK_BYTES = 64 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "archive string, offset long, length long, url string, digest string, record_type string, page_id long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI as PyArrow spells it. Hadoop writes local ones with a single slash, and S3's with s3a."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri))
+
+
 def storage(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI and the path in it; Hadoop writes local URIs with a single slash."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+    """The file system of a URI and the path in it."""
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def record(page_id: int | None, url: str, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
@@ -149,7 +157,10 @@ def read_records(index: DataFrame, folder: str, payload: bool = False) -> DataFr
                 yield table_batch([result(data[a - start : a - start + n], payload) for a, n in ranges], schema)
 
     schema = RECORD + ", payload binary" * payload
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # Spark would deal the places out by the size of the index, not by that of the archives.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
+    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return places.sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
 
 

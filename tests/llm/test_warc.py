@@ -36,3 +36,19 @@ def test_round_trip(spark, tmp_path, monkeypatch):
 def test_empty_table(spark, tmp_path):
     index = warc.write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path))
     assert warc.read_records(index, str(tmp_path)).count() == 0
+
+
+def test_reads_are_spread_by_archive_bytes(spark, tmp_path, monkeypatch):
+    pages = spark.range(40).selectExpr("id as page_id", "'u' as url", "repeat(sha2(string(id), 256), 20) as html")
+    index = warc.write_archives(pages.coalesce(1), str(tmp_path))
+    size = sum(r["length"] for r in index.collect())
+    monkeypatch.setattr(warc, "TASK_BYTES", size // 10)
+    records = warc.read_records(index, str(tmp_path))
+    per_task = records.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(per_task) == 40 and len(per_task) >= 10 and max(per_task) <= 8
+
+
+def test_addresses():
+    assert warc.arrow_uri("s3a://bucket/a") == "s3://bucket/a"
+    assert warc.arrow_uri("file:/a/b") == warc.arrow_uri("file:///a/b") == "file:///a/b"
+    assert warc.arrow_uri("/a/b") == "/a/b"
