@@ -10,7 +10,9 @@ Reading the table takes the latest row per key over all parts, so:
 * a merge costs a write proportional to the batch, not to the table.
 
 Reading is one aggregation whose partial phase keeps one candidate per key
-per task.
+per task. Compacting writes the current rows once and lists the parts that they stand
+for, so that later reads take these rows and the parts merged since. The old parts
+stay in place, because their names tell which batches were merged.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 
 from regresskit.operators import prepare as prep
 
+#: A table is compacted when at least so many parts were merged since the last time.
+COMPACT_PARTS = 8
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,6 +59,11 @@ def write_part(df: DataFrame, root: str, name: str) -> bool:
     return True
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    fs, p, _ = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def part_paths(spark: SparkSession, root: str) -> list[str]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
@@ -82,6 +92,15 @@ def merge_batch(
     return write_part(prep.latest_per_key(batch, key, order, smallest), root, f"batch-{batch_id}")
 
 
+def table_parts(spark: SparkSession, root: str) -> tuple[list[str], list[str], list[str]]:
+    """What a read covers: the rows last compacted, if any, and the parts merged since; then the names of all other parts."""
+    lists = part_paths(spark, f"{root}/compacted/parts")
+    names = [r["part"] for r in spark.read.parquet(lists[-1]).collect()] if lists else []
+    compacted = [f"{root}/compacted/rows/{p.rpartition('/')[2]}" for p in lists[-1:]]
+    known = set(names)
+    return compacted, [p for p in part_paths(spark, root) if p.rpartition("/")[2] not in known], names
+
+
 def read_state(
     spark: SparkSession,
     root: str,
@@ -90,11 +109,39 @@ def read_state(
     smallest: bool = False,
 ) -> DataFrame:
     """The current table: the latest (or first) row per key over every committed part."""
-    parts = part_paths(spark, root)
-    if not parts:
+    compacted, since, _ = table_parts(spark, root)
+    if not compacted and not since:
         raise ValueError(f"no committed batch under {root}")
-    rows = spark.read.parquet(*parts)
-    return prep.latest_per_key(rows, key, order, smallest)
+    rows = spark.read.parquet(*compacted, *since)
+    return prep.latest_per_key(rows, key, order, smallest) if since else rows
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    key: str = prep.ARTICLE_KEY,
+    order: tuple[str, ...] = (prep.CRAWL_TIME, prep.RECORD_KEY),
+    smallest: bool = False,
+    least: int = COMPACT_PARTS,
+) -> bool:
+    """Write the current rows in one piece for later reads; False if that does not pay yet.
+
+    It pays once ``least`` parts were merged since the last time and they hold as many
+    bytes as the rows compacted then. Between two compactions a read thus covers little
+    more than twice the table, and all compactions together write about as much as
+    twice the merged batches. Only one process may compact a table at a time, but others can
+    merge and read meanwhile.
+    """
+    compacted, since, names = table_parts(spark, root)
+    if len(since) < least or sum(stored_bytes(spark, p) for p in since) < sum(stored_bytes(spark, p) for p in compacted):
+        return False
+    names += [p.rpartition("/")[2] for p in since]
+    name = f"{len(names):012d}-{uuid.uuid4().hex}"
+    rows = spark.read.parquet(*compacted, *since)
+    prep.latest_per_key(rows, key, order, smallest).write.parquet(f"{root}/compacted/rows/{name}")
+    # The list comes last: without it, the rows of an interrupted run are passed over.
+    spark.createDataFrame([(n,) for n in names], "part string").coalesce(1).write.parquet(f"{root}/compacted/parts/{name}")
+    return True
 
 
 def upsert_article_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +168,7 @@ def upsert_article_state(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "article-state")
     for m in months:
         merge_batch(delivered(m), root, f"{m:%Y-%m}" if m else "undated")
+        compact(spark, root)
     if months and months[0]:
         merge_batch(delivered(months[0]), root, f"{months[0]:%Y-%m}")
     return read_state(spark, root)

@@ -12,11 +12,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+#: Fits that may run at the same time.
+AT_ONCE = 5
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, configuring one only in local mode."""
@@ -70,3 +75,13 @@ def stored(df: DataFrame, name: str = "table") -> Iterator[DataFrame]:
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = AT_ONCE) -> list:
+    """``work`` for each item, several at a time, in the order of the items.
+
+    For independent fits that run many short Spark jobs, which would leave most cores idle
+    one after another.
+    """
+    with ThreadPool(at_once) as pool:
+        return pool.map(inheritable_thread_target(spark)(work), items, chunksize=1)

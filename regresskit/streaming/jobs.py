@@ -78,6 +78,7 @@ def latest_article_state_stream(spark: SparkSession, source: str, table_root: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         state_table.merge_batch(batch, table_root, f"{batch_id:012d}")
+        state_table.compact(spark, table_root)
 
     run(read_stream(spark, source, batch_files).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return table_root
@@ -130,6 +131,7 @@ def ingest_exports_stream(spark: SparkSession, source: str, output_root: str, ch
         state_table.write_part(rejected, paths["quarantine"], f"batch-{tag}")
         data = classified.where(F.col("kind") == "data").select("text", "file_name", "line_no", F.lit(batch_id).alias("batch"), *STORED_AT)
         state_table.merge_batch(data, paths["typed"] + "_lines", tag, key="text", order=ARRIVAL, smallest=True)
+        state_table.compact(spark, paths["typed"] + "_lines", key="text", order=ARRIVAL, smallest=True)
 
     place = [F.col(f"_metadata.{c}").alias(c) for c in STORED_AT]
     lines = read_stream(spark, source, batch_files).select("*", *place)

@@ -55,6 +55,37 @@ def test_upsert_is_order_free_and_rerun_safe(spark, sf0001, tmp_dir):
     assert got == want
 
 
+def test_reads_after_compaction_cover_new_parts_only(spark, tmp_dir):
+    root, read = f"{tmp_dir}/state", []
+    table = lambda rows: spark.createDataFrame(rows, "article_id int, crawled_at int, record_id int")
+    options = {"order": ("crawled_at", "record_id")}
+    newest = {}
+    for i in range(12):
+        rows = [(a, (7 * i + a) % 12, i) for a in range(i % 3, 6)]
+        newest = {a: max(newest.get(a, (-1, -1)), (at, r)) for a, at, r in rows} | {a: v for a, v in newest.items() if a < i % 3}
+        state_table.merge_batch(table(rows), root, str(i), **options)
+        state_table.compact(spark, root, least=3, **options)
+        compacted, since, _ = state_table.table_parts(spark, root)
+        read.append(len(compacted) + len(since))
+        got = {r[0]: (r[1], r[2]) for r in state_table.read_state(spark, root, **options).collect()}
+        assert got == newest
+    assert read[:4] == [1, 2, 1, 2]
+    assert max(read) <= 4
+    # A batch stays known after its part was compacted.
+    assert state_table.merge_batch(table([(0, 99, 99)]), root, "0", **options) is False
+
+
+def test_interrupted_compaction_is_passed_over(spark, tmp_dir):
+    options = {"order": ("crawled_at",)}
+    batch = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "article_id int, crawled_at int")
+    state_table.merge_batch(batch, tmp_dir, "a", **options)
+    batch.limit(1).write.parquet(f"{tmp_dir}/compacted/rows/000000000001-left")
+    assert sorted(map(tuple, state_table.read_state(spark, tmp_dir, **options).collect())) == [(1, 2), (2, 1)]
+    assert not state_table.compact(spark, tmp_dir, **options)
+    assert state_table.compact(spark, tmp_dir, least=1, **options)
+    assert sorted(map(tuple, state_table.read_state(spark, tmp_dir, **options).collect())) == [(1, 2), (2, 1)]
+
+
 def test_score_fresh_nulls_rows_with_missing_features(spark, odd_dir, tmp_dir):
     paths = scoring.score_fresh_job(spark, odd_dir, f"{tmp_dir}/fresh")
     pred = spark.read.parquet(paths["predictions"])
