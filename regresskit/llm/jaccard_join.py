@@ -7,7 +7,9 @@ as one. The join then narrows down in three steps, none of which loses a link.
    whose shingles occur nowhere else cannot be similar to anything and is set aside.
 2. Shingles are ranked from rare to frequent. Similar documents share one of their
    rarest shingles, so the graph of these shared shingles connects them. Its components
-   are searched separately, large ones in blocks, each block against each.
+   are searched separately. In a component of several blocks, one central set is compared with
+   all others first. Those it links to are connected already and need no search
+   among themselves, so only the blocks of other sets meet every block.
 3. The search is a T-occurrence problem on inverted lists: which documents are on at
    least T of a document's lists? DivideSkip merges the short lists, keeps documents
    that are on enough of them, and looks these up in the long lists by binary search.
@@ -15,11 +17,11 @@ as one. The join then narrows down in three steps, none of which loses a link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regresskit.llm.components import connected_components
@@ -180,8 +182,11 @@ def shared_shingles(texts: DataFrame, words: int, percent: int, partitions: int)
     return materialize(counted.mapInArrow(gather, "key long, size long, shingles binary"), "shingle-sets")
 
 
-def search_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, size, shingles, group): sets that a link can connect share a group, of at most two blocks."""
+def search_groups(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What is left to search, as (key, size, shingles, group), and links (a, b) that are known already.
+
+    Sets that a link can connect share a group, of at most two blocks, unless the known links connect them.
+    """
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,15 +205,64 @@ def search_groups(sets: DataFrame, percent: int) -> DataFrame:
     rare = materialize(sets.select("key", "size", "shingles").mapInArrow(rarest, "shingle long, key long"), "rare-shingles")
     least = rare.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("_b")).filter("a != _b")
     nodes = connected_components(rare.join(least, "shingle").select("a", F.col("key").alias("b")))
-    shares = F.count(F.lit(1)) / F.lit(BLOCK), F.sum("size") / F.lit(BLOCK_SHINGLES)
-    sized = nodes.join(sets.select("key", "size"), F.col("node") == F.col("key"))
-    blocks = sized.groupBy("root").agg(F.ceil(F.greatest(*shares)).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    placed = nodes.join(blocks, "root").select(
-        "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    def blocks(counted: Column) -> Column:
+        shares = F.count(F.when(counted, 1)) / F.lit(BLOCK), F.sum(F.when(counted, F.col("size"))) / F.lit(BLOCK_SHINGLES)
+        return F.ceil(F.greatest(*shares))
+
+    # All shingles of a central set are shared, while edits to a copy leave some of its own.
+    shared = (F.length("shingles") / F.col("size")).alias("shared")
+    sized = nodes.join(sets.select("key", "size", shared), F.col("node") == F.col("key"))
+    components = materialize(
+        sized.groupBy("root").agg(blocks(F.lit(True)).alias("blocks"), F.max_by("node", F.struct("shared", "node")).alias("pivot")),
+        "components",
+    )
+    small = nodes.join(components.filter("blocks = 1"), "root").select("node", F.col("root").alias("group"))
+    large = nodes.join(components.filter("blocks > 1"), "root")
+    judged = materialize(near_pivots(sets.join(large, F.col("key") == F.col("node")), percent), "near-pivots")
+    parts = judged.groupBy("root").agg(blocks(F.col("near")).alias("near_blocks"), blocks(~F.col("near")).alias("open_blocks"))
+
+    def with_each(n: str, name: Callable[[Column], Column]) -> Column:
+        return F.when(F.col(n) > 0, F.transform(F.sequence(F.lit(0), F.col(n) - 1), name)).otherwise(F.array())
+
+    near_own, open_own = (F.pmod(F.xxhash64("key"), n) for n in ("near_blocks", "open_blocks"))
+    of_near = with_each("open_blocks", lambda i: F.xxhash64("root", F.lit("near"), near_own, i))
+    of_open = F.concat(
+        with_each("near_blocks", lambda i: F.xxhash64("root", F.lit("near"), i, open_own)),
+        with_each("open_blocks", lambda i: F.xxhash64("root", F.lit("open"), F.least(open_own, i), F.greatest(open_own, i))),
+    )
+    groups = F.explode(F.when(F.col("near"), of_near).otherwise(of_open)).alias("group")
+    placed = small.unionByName(judged.join(parts, "root").select(F.col("key").alias("node"), groups))
+    known = judged.filter("near and key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b"))
+    return sets.join(placed, F.col("key") == F.col("node")).drop("node"), known
+
+
+def near_pivots(members: DataFrame, percent: int) -> DataFrame:
+    """(key, size, root, pivot, near): whether a link connects each set with the pivot of its component.
+
+    A component is dealt over as many groups of rows as it has blocks, each headed by a copy of the pivot.
+    """
+    columns = ["key", "size", "shingles", "root", "pivot"]
+    dealt = members.select(*columns, F.pmod(F.xxhash64("key"), "blocks").alias("part"), F.lit(True).alias("member"))
+    copies = members.filter("key = pivot").select(
+        *columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), F.lit(False).alias("member")
     )
-    group = F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("group")
-    return sets.join(placed.select("node", group), F.col("key") == F.col("node")).drop("node")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivot, pivot_size = np.zeros(0, np.int64), 0
+        for batch in batches:
+            near = []
+            for size, held, member in zip(*(batch.column(c).to_pylist() for c in ("size", "shingles", "member")), strict=True):
+                held = np.frombuffer(held, np.int64)
+                if not member:
+                    pivot, pivot_size = np.sort(held), size
+                at = np.minimum(np.searchsorted(pivot, held), len(pivot) - 1)
+                both = int(np.sum(pivot[at] == held))
+                near.append(both * (100 + percent) >= percent * (size + pivot_size))
+            kept = batch.select(["key", "size", "root", "pivot"]).append_column("near", pa.array(near, pa.bool_()))
+            yield kept.filter(batch.column("member"))
+
+    rows = dealt.unionByName(copies).repartition("root", "part").sortWithinPartitions("root", "part", "member")
+    return rows.mapInArrow(compare, "key long, size long, root long, pivot long, near boolean")
 
 
 def linked(sizes: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -305,7 +359,8 @@ def grouped_rows(docs: DataFrame, words: int, percent: int, id_column: str, text
     total = sized.agg(F.sum("n_shingles")).first()[0] or 0
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_SHINGLES))
     sets = shared_shingles(texts.select("_text"), words, percent, partitions)
-    roots = connected_components(find_links(search_groups(sets, percent), percent))
+    groups, known = search_groups(sets, percent)
+    roots = connected_components(known.unionByName(find_links(groups, percent)))
     # One row for each set that occurs, so that copies meet as a number, not as rows.
     least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_hash"))
     smallest = sized.filter("_key is not null").groupBy("_key").agg(least.alias("_least"))

@@ -74,3 +74,25 @@ def test_only_near_copies_go_where_ids_repeat(make_docs):
     assert kept.columns == docs.columns
     stay = [(1, base), (2, other), (None, "one of its own"), (None, None), (4, "")]
     assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, stay))
+
+
+def test_large_groups_are_searched_in_small_parts(spark, make_docs, monkeypatch):
+    """Most copies of one text link to a central one; the search among the others keeps to its limit."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 20)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base)]
+    for i in range(300):
+        copy = list(base)
+        for j in range(1 if i % 10 else 3):
+            copy[rng.randrange(100)] = f"v{i}-{j}"
+        texts.append(" ".join(copy))
+    docs = make_docs(texts)
+    sets = jaccard_join.shared_shingles(docs.select(F.col("text").alias("_text")), 4, 85, 4)
+    groups, known = jaccard_join.search_groups(sets, 85)
+    assert known.count() >= 250
+    sizes = [r["count"] for r in groups.groupBy("group").count().collect()]
+    assert max(sizes, default=0) <= 80  # two blocks, unevenly filled
+    assert sum(sizes) < 300 * 16 / 2  # every block against each would send each set to all 16
+    got = sorted(tuple(r) for r in similar_groups(docs).collect())
+    assert got == expected([(i, t, "s") for i, t in enumerate(texts)])
