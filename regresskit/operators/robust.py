@@ -20,8 +20,9 @@ from regresskit.operators.moments import block_moments
 from regresskit.operators.whitening import Whitening, add_up, whiten
 
 EPSILON = 1.35
-#: Share of their usual weight with which far rows enter the products. It keeps every step
-#: defined where only far rows tell two weights apart.
+#: Least share of their usual weight with which far rows enter the products. It keeps every
+#: step defined where only far rows tell two weights apart. With their whole weight steps are
+#: cautious, so the share grows when a step went too far.
 FAR_SHARE = 1e-3
 #: A fit is done once a step promises to lower the loss by less than this share.
 TOLERANCE = 1e-18
@@ -41,7 +42,7 @@ class RobustFit:
 
 
 def _newton_sums(x: np.ndarray, y: np.ndarray, fit: RobustFit, epsilon: float) -> np.ndarray:
-    """Loss in units of the scale, downward slope (halved) and products of the coordinates, as one vector."""
+    """Loss in units of the scale, downward slope (halved) and products of near and of far rows' coordinates, as one vector."""
     q = np.column_stack([np.ones(len(x)), fit.space.coordinates(x)])
     r = (y - q @ fit.weights) / fit.scale
     far = np.abs(r) > epsilon
@@ -49,8 +50,9 @@ def _newton_sums(x: np.ndarray, y: np.ndarray, fit: RobustFit, epsilon: float) -
     slope = q.T @ np.clip(r, -epsilon, epsilon)
     scale_slope = np.where(far, epsilon**2, r * r).sum() - len(r)
     v = np.column_stack([q, r])
-    share = np.where(far, FAR_SHARE * epsilon / np.maximum(np.abs(r), epsilon), 1.0)
-    return np.concatenate([[loss], slope, [scale_slope / 2], ((v * share[:, None]).T @ v).ravel()])
+    near, beyond = v[~far], v[far]
+    weighted = beyond * (epsilon / np.abs(r[far]))[:, None]
+    return np.concatenate([[loss], slope, [scale_slope / 2], (near.T @ near).ravel(), (weighted.T @ beyond).ravel()])
 
 
 @dataclass
@@ -61,6 +63,9 @@ class _Search:
     loss: float = np.inf
     step: np.ndarray | None = None
     length: float = 1.0
+    share: float = FAR_SHARE
+    slope: np.ndarray | None = None
+    products: np.ndarray | None = None
     done: bool = False
 
     def trial(self) -> RobustFit:
@@ -70,18 +75,24 @@ class _Search:
         return RobustFit(self.fit.space, self.fit.weights + move[:-1], float(self.fit.scale + move[-1]))
 
     def advance(self, sums: np.ndarray) -> None:
-        """Take or shorten the step, given the sums at the point that it led to."""
+        """Take the step or try a more cautious one, given the sums at the point that it led to."""
         tried, k = self.trial(), self.fit.space.rank + 2
         loss = tried.scale * (self.fit.space.n + sums[0])
         if loss > self.loss * (1 + 1e-13):
-            self.length /= 2
-            return
-        self.fit, self.loss, self.length = tried, loss, 1.0
-        slope, products = sums[1 : k + 1], sums[k + 1 :].reshape(k, k)
-        self.step = tried.scale * np.linalg.lstsq(products, slope, rcond=1e-12)[0]
-        if self.step[-1] < -0.75 * tried.scale:
-            self.length = -0.75 * tried.scale / self.step[-1]
-        self.done = bool(slope @ self.step <= TOLERANCE * loss)
+            if self.share == 1:
+                self.length /= 2
+                return
+            self.share = min(10 * self.share, 1.0)
+        else:
+            if self.step is not None:
+                self.share = max(self.share / 10, FAR_SHARE)
+            self.fit, self.loss = tried, loss
+            self.slope, self.products = sums[1 : k + 1], sums[k + 1 :].reshape(2, k, k)
+        products = self.products[0] + self.share * self.products[1]
+        self.step, self.length = self.fit.scale * np.linalg.lstsq(products, self.slope, rcond=1e-12)[0], 1.0
+        if self.step[-1] < -0.75 * self.fit.scale:
+            self.length = -0.75 * self.fit.scale / self.step[-1]
+        self.done = bool(self.slope @ self.step <= TOLERANCE * self.loss)
 
 
 def fit_robust(
@@ -113,7 +124,7 @@ def fit_robust(
         if not active:
             return [s.fit for s in searches]
         trials = [(j, s.trial()) for j, s in active]
-        sizes = [1 + k + k * k for k in (s.fit.space.rank + 2 for _, s in active)]
+        sizes = [1 + k + 2 * k * k for k in (s.fit.space.rank + 2 for _, s in active)]
 
         def measure(batch: pd.DataFrame, trials=trials) -> np.ndarray:
             x, y = batch.iloc[:, :p].to_numpy(float), batch.iloc[:, p].to_numpy(float)

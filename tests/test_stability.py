@@ -103,6 +103,19 @@ def test_robust_fit_meets_its_conditions(spark, small):
         fit_robust(data.withColumn("y", F.col("x 0")), names, "y", [train])
 
 
+def test_robust_fit_settles_beside_a_few_extreme_rows(spark, monkeypatch):
+    monkeypatch.setattr("regresskit.operators.robust.MOST_PASSES", 25)
+    rng = np.random.default_rng(36)
+    x = rng.uniform(size=(3000, 4))
+    x[:12] = 700 * rng.uniform(0.9, 1.5, size=(12, 4))
+    y = rng.normal(size=3000) * 0.5
+    y[:12] += rng.normal(size=12) * 2
+    data, names = frame(spark, x, y)
+    (found,) = fit_robust(data, names, "y", [F.lit(True)])
+    q = np.column_stack([np.ones(3000), found.space.coordinates(x)])
+    assert np.abs(q.T @ np.clip(found.residuals(x, y) / found.scale, -1.35, 1.35)).max() < 1e-6
+
+
 def test_robust_holdout(spark, sf001):
     usual = {r["seed"]: r for r in modeling.repeated_holdout(spark, sf001).collect()}
     rows = stability.robust_fit(spark, sf001).collect()
