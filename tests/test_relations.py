@@ -23,7 +23,7 @@ def test_rank_correlation_equals_pandas(spark, sf0001, clean, monkeypatch):
     rows, features = clean
     table = rows[features].assign(shares=np.exp(rows["nl_shares"]).round())
     want = table.corr("spearman")
-    monkeypatch.setattr(ranks, "COMMON", 0.05)  # so that values are ranked in both ways
+    monkeypatch.setattr(ranks, "PART_VALUES", 50)  # so that several tasks rank the values of a column
     got = relations.rank_correlation(spark, sf0001).toPandas().pivot(index="column_a", columns="column_b", values="correlation")
     assert got.shape == (56, 56)
     np.testing.assert_allclose(got.loc[want.index, want.columns], want, atol=1e-10)
@@ -96,3 +96,12 @@ def test_quartiles_of_a_restarted_stream(spark, sf001, tmp_dir):
         for share in (0.25, 0.5, 0.75):
             low, high = np.floor(share * (n - 1) - 0.01 * n), np.ceil(share * (n - 1) + 0.01 * n)
             assert values[max(int(low), 0)] <= r[f"q{int(100 * share)}"] <= values[min(int(high), n - 1)]
+
+
+def test_rank_correlation_sends_common_values_once_a_block(spark):
+    column = pd.DataFrame({"position": 0, "part": 1, "block": [0, 1]})
+    held = [(np.array([1.0, 2.0]), np.array([4, 0], np.uint16)), (np.array([2.0]), np.array([2], np.uint16))]
+    column["content"], column["counts"] = [v.tobytes() for v, _ in held], [c.tobytes() for _, c in held]
+    got = ranks._rank_part(column, np.array([[0.0, 10.0]]))
+    # After ten smaller values come five times 1.0 and, over both blocks, four times 2.0.
+    assert [np.frombuffer(c).tolist() for c in got["content"]] == [[13.0, 17.5], [17.5]]
