@@ -93,16 +93,20 @@ def merge_records(records: DataFrame, root: str, batch_id: str, features: list[s
     """Merge a batch of crawl records into the tables at ``root``; False if it was merged before.
 
     Batches may come in any order and hold replays. An article counts on the day of its
-    latest crawl, if that one is valid and has a publication time. The days are written
-    first. If the job stops between the two writes, the next run adds what is missing.
+    latest crawl, if that one is valid and has a publication time. The batch's articles are
+    written first. If the job stops before their days are, the next run adds those.
     """
     spark = records.sparkSession
     columns = [prep.ARTICLE_KEY, *ORDER, PUBLISHED, *features, prep.SHARES]
-    newest = materialize(prep.latest_per_key(records.select(*map(col, columns))), "newest-crawls")
-    state = f"{root}/articles"
+    state, part = f"{root}/articles", f"batch-{batch_id}"
+    if state_table.find_part(spark, f"{root}/days", part):
+        return False
+    state_table.merge_batch(records.select(*map(col, columns)), state, batch_id)
+    own = state_table.find_part(spark, state, part)
+    newest = spark.read.parquet(own)
     crawl = F.struct(*map(col, ORDER))
     added, replaced = newest, newest.limit(0)
-    if parts := state_table.part_paths(spark, state):
+    if parts := [p for p in state_table.part_paths(spark, state) if p != own]:
         known = spark.read.parquet(*parts).join(newest.select(prep.ARTICLE_KEY), prep.ARTICLE_KEY, "left_semi")
         latest = materialize(prep.latest_per_key(known.select(*map(col, columns))), "known-crawls")
         before = latest.select(col(prep.ARTICLE_KEY), crawl.alias("_before"))
@@ -112,8 +116,7 @@ def merge_records(records: DataFrame, root: str, batch_id: str, features: list[s
     changes = added.withColumn("added", F.lit(True)).unionByName(replaced.withColumn("added", F.lit(False)))
     counted = changes.where(prep.valid_condition(features) & F.col(PUBLISHED).isNotNull())
     labelled = counted.withColumn(prep.LABEL, safe_log(prep.SHARES)).withColumn("day", utc_day(PUBLISHED))
-    state_table.write_part(day_moments(labelled, [*features, prep.LABEL]), f"{root}/days", f"batch-{batch_id}")
-    return state_table.merge_batch(newest, state, batch_id)
+    return state_table.write_part(day_moments(labelled, [*features, prep.LABEL]), f"{root}/days", part)
 
 
 def stored_days(spark: SparkSession, root: str) -> dict[date, Moments]:

@@ -45,6 +45,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
+def find_part(spark: SparkSession, root: str, name: str) -> str | None:
+    """The path of the complete part ``name``, if there is one."""
+    own = rf"{re.escape(name)}(-[0-9a-f]{{32}})?"
+    return next((p for p in part_paths(spark, root) if re.fullmatch(own, p.rpartition("/")[2])), None)
+
+
 def write_part(df: DataFrame, root: str, name: str) -> bool:
     """Write a part once; False if it is there already.
 
@@ -52,7 +58,7 @@ def write_part(df: DataFrame, root: str, name: str) -> bool:
     behind is passed over, and the part gets a folder of its own beside it.
     """
     spark = df.sparkSession
-    if any(re.fullmatch(rf"{re.escape(name)}(-[0-9a-f]{{32}})?", p.rpartition("/")[2]) for p in part_paths(spark, root)):
+    if find_part(spark, root, name):
         return False
     fs, path, _ = _fs(spark, f"{root}/{name}")
     df.write.mode("errorifexists").parquet(f"{root}/{name}-{uuid.uuid4().hex}" if fs.exists(path) else f"{root}/{name}")

@@ -1,6 +1,6 @@
 """The rolling refit against fits made directly on each window's articles."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -49,3 +49,18 @@ def test_empty_windows_and_unseen_values_have_no_error(spark, tmp_dir):
     rolling.merge_records(table, f"{tmp_dir}/r", "0", ["a", "b"])
     got = [(r["day"].day, r["n_train"], r["test_rmse"] is None) for r in rolling.refits(spark, f"{tmp_dir}/r", ["a", "b"], window=3).collect()]
     assert got == [(4, 3, False), (6, 2, True), (21, 0, True)]
+
+
+def test_an_interrupted_merge_is_completed_from_its_stored_articles(spark, tmp_dir, monkeypatch):
+    names = f"{prep.RECORD_KEY} long, {prep.ARTICLE_KEY} long, {prep.CRAWL_TIME} timestamp_ntz, published_at timestamp_ntz, shares long, a double"
+    day = datetime(2020, 1, 1)
+    table = spark.createDataFrame([(i, i, day, day, 10, float(i)) for i in range(3)], names)
+    table = table.withColumns({c: F.col(c).cast("timestamp") for c in (prep.CRAWL_TIME, "published_at")})
+    with monkeypatch.context() as stopped:
+        stopped.setattr(rolling, "day_moments", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rolling.merge_records(table, f"{tmp_dir}/r", "0", ["a"])
+    # The batch's articles are there and are not reduced and written again.
+    monkeypatch.setattr(prep, "latest_per_key", lambda *_, **__: table.limit(0))
+    assert rolling.merge_records(table, f"{tmp_dir}/r", "0", ["a"])
+    assert [m.n for m in rolling.stored_days(spark, f"{tmp_dir}/r").values()] == [3]
