@@ -75,6 +75,19 @@ def signed_log(features: list[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(names)}), {logs} FROM __THIS__")
 
 
+def split_leading(pipeline: Pipeline, features: list[str]) -> tuple[PipelineModel, Pipeline]:
+    """The leading stages that learn nothing and treat every row by itself, and all others.
+
+    Only ``signed_log`` and assemblers count: another SQL stage may combine rows, so it
+    must not see both sides of a split while a model is fitted.
+    """
+    stages, own = pipeline.getStages(), signed_log(features).getStatement()
+    count = 0
+    while isinstance(stages[count], VectorAssembler) or isinstance(stages[count], SQLTransformer) and stages[count].getStatement() == own:
+        count += 1
+    return PipelineModel(stages[:count]), Pipeline(stages=stages[count:])
+
+
 def check_regression(pipeline: Pipeline) -> None:
     stages = pipeline.getStages()
     if not stages or not isinstance(stages[-1], LinearRegression):
