@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from regresskit.operators import ml_pipeline
@@ -146,3 +147,12 @@ def test_drift(spark, sf001, clean):
         assert r["distance"] == pytest.approx(np.abs(share(old) - share(new)).max(), abs=1e-12)
         assert (r["n_fresh"], r["n_missing"]) == (len(new), len(fresh) - len(new))
         assert r["n_outside"] == ((new < old[0]) | (new > old[-1])).sum()
+
+
+def test_only_stages_that_treat_rows_singly_are_shared_by_all_seeds(spark):
+    usual = ml_pipeline.build_pipeline(["a", "b"], "y", "scaled").getStages()
+    centred = SQLTransformer(statement="SELECT *, f0 - avg(f0) OVER () AS centred FROM __THIS__")
+    logs = ml_pipeline.signed_log(["a", "b"])
+    for stages, shared in (([logs, *usual], 2), (usual, 1), ([centred, *usual], 0)):
+        leading, fitted = ml_pipeline.split_leading(Pipeline(stages=stages), ["a", "b"])
+        assert (leading.stages, fitted.getStages()) == (stages[:shared], stages[shared:])
